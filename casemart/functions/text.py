@@ -9,7 +9,7 @@ from casemart.rules import FEED_DATETIME_FORMAT
 
 # Leading or trailing white space of any kind: ASCII controls and blanks plus
 # every Unicode separator, so no-break spaces are stripped too.
-_EDGE_BLANKS = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+_EDGE_BLANKS = r"^[\t\n\x0B\f\r\p{Z}]+|[\t\n\x0B\f\r\p{Z}]+$"
 
 
 def _col(c: Column | str) -> Column:

@@ -16,6 +16,24 @@ from casemart.operators.dedup import rank_in_key, top_one_per_key
 from casemart.schemas import LATEST_COLUMNS, OFFENSE_KEY
 
 
+# Columns that break ties left after the three ranking rules. Such ties are
+# normally repeats of one line; when a line was re-loaded with different
+# content, filled values win, then the greater text, so the kept row never
+# depends on input order or partitioning.
+TIE_BREAK_COLUMNS = (
+    "incident_datetime",
+    "incident_category",
+    "incident_subcategory",
+    "incident_description",
+    "neighborhood",
+    "district",
+    "latitude",
+    "longitude",
+    "resolution",
+    "intersection",
+)
+
+
 def authority_order() -> list[Column]:
     """The dedup ordering: finalized, then latest report time, then highest report id."""
     return [
@@ -25,13 +43,19 @@ def authority_order() -> list[Column]:
     ]
 
 
+def deterministic_order() -> list[Column]:
+    """The dedup ordering followed by tie-breaks on every other kept column."""
+    return authority_order() + [F.col(c).desc_nulls_last() for c in TIE_BREAK_COLUMNS]
+
+
 def latest_offenses(staged: DataFrame) -> DataFrame:
     """Collapse staged report lines to one row per case number and code.
 
     A NULL code forms its own key. Rows still tied after the ordering are
-    repeats of one line, so whichever is kept carries the same values.
+    normally repeats of one line; re-loaded versions with different content
+    are settled by ``TIE_BREAK_COLUMNS``.
     """
-    return top_one_per_key(staged, OFFENSE_KEY, authority_order()).select(*LATEST_COLUMNS)
+    return top_one_per_key(staged, OFFENSE_KEY, deterministic_order()).select(*LATEST_COLUMNS)
 
 
 def dedup_tiebreak_counts(staged: DataFrame) -> DataFrame:
@@ -45,7 +69,7 @@ def dedup_tiebreak_counts(staged: DataFrame) -> DataFrame:
     ranking, and the key's row count travels as a window count.
     """
     ranked = rank_in_key(
-        staged.withColumn("_final", is_finalized("resolution")), OFFENSE_KEY, authority_order(), "_rank"
+        staged.withColumn("_final", is_finalized("resolution")), OFFENSE_KEY, deterministic_order(), "_rank"
     )
     ranked = ranked.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*OFFENSE_KEY)))
     top2 = ranked.where((F.col("_rows") >= 2) & (F.col("_rank") <= 2))

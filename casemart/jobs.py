@@ -35,6 +35,8 @@ from casemart.schemas import FEED_SCHEMA, MART_SCHEMA
 from casemart.sources.csv import read_csv_typed, write_csv
 from casemart.sources.feed import read_delivery, read_feed, read_rules, table_path
 from casemart.sources.store import run_folder, write_table
+from casemart.streaming import jobs as streams
+from casemart.streaming.versions import VersionedTable
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,3 +369,54 @@ def offense_resolution_history(spark, folder):
     path = write_table(history, f"{run_folder(spark, 'history')}/offense_resolution_history")
     return spark.read.parquet(path)
 
+
+
+# Streaming ---------------------------------------------------------------
+
+FEED_FILES = "incident_reports.parquet"
+DELIVERY_FILES = "report_updates.parquet"
+
+
+def stream_stage_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the feed as a stream into an append-only table; the table when caught up."""
+    run = run_folder(spark, "stream_staging")
+    streams.stage_stream(spark, folder, FEED_FILES, _rules(spark, folder), f"{run}/staging", f"{run}/checkpoint")\
+        .awaitTermination()
+    return spark.read.parquet(f"{run}/staging")
+
+
+def stream_latest_offenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the latest row per case and code from a stream; the table when caught up."""
+    run = run_folder(spark, "stream_latest")
+    streams.latest_stream(spark, folder, FEED_FILES, _rules(spark, folder), f"{run}/latest", f"{run}/checkpoint")\
+        .awaitTermination()
+    return VersionedTable(spark, f"{run}/latest").read()
+
+
+def stream_daily_offense_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running offense and case counts per incident date; the counts when caught up."""
+    run = run_folder(spark, "stream_daily")
+    streams.latest_stream(
+        spark, folder, FEED_FILES, _rules(spark, folder), f"{run}/latest", f"{run}/checkpoint",
+        daily_counts_root=f"{run}/daily_counts",
+    ).awaitTermination()
+    return VersionedTable(spark, f"{run}/daily_counts").read()
+
+
+def stream_report_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply streamed deliveries to the landing by row id; the landing when caught up."""
+    run = run_folder(spark, "stream_landing")
+    streams.landing_merge_stream(
+        spark, _feed(spark, folder), folder, DELIVERY_FILES, f"{run}/landing", f"{run}/checkpoint"
+    ).awaitTermination()
+    return VersionedTable(spark, f"{run}/landing").read()
+
+
+def stream_refresh_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the fact current as deliveries stream in; the fact when caught up."""
+    run = run_folder(spark, "stream_fact")
+    streams.refresh_fact_stream(
+        spark, _feed(spark, folder), _rules(spark, folder), folder, DELIVERY_FILES, f"{run}/warehouse",
+        f"{run}/checkpoint",
+    ).awaitTermination()
+    return streams.current_fact(spark, f"{run}/warehouse")

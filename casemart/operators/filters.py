@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 
 def all_of(conditions: Sequence[Column]) -> Column:
-    """AND of conditions, with NULL read as False."""
-    return F.coalesce(reduce(lambda a, b: a & b, conditions), F.lit(False))
+    """AND of conditions.
+
+    Left bare (not wrapped in ``coalesce``) so the optimizer can split it and
+    push each part into the Parquet scan; ``where`` already drops NULL.
+    """
+    return reduce(lambda a, b: a & b, conditions)
 
 
 def require_not_null(cols: Sequence[str]) -> list[Column]:

@@ -30,6 +30,7 @@ from casemart.schemas import FEED_COLUMNS, OFFENSE_KEY
 from casemart.sources.store import new_snapshot_id, publish, read_table, write_table
 
 DIMENSIONS = ("dim_date", "dim_time", "dim_geo", "dim_offense", "dim_resolution")
+TABLES = ("landing", "latest") + DIMENSIONS + ("fact", "mart", "checks")
 
 
 @dataclass
@@ -40,6 +41,12 @@ class Snapshot:
     location: str
     tables: dict[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def at(cls, location: str) -> "Snapshot":
+        """The snapshot stored in ``location`` (a folder of one build's tables)."""
+        sid = location.rstrip("/").rsplit("/", 1)[-1]
+        return cls(sid, location, {name: f"{location}/{name}" for name in TABLES})
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
@@ -140,6 +147,7 @@ def refresh_warehouse(
     rules: DataFrame | CategoryRules,
     root: str,
     loaded_at: dt.datetime | None = None,
+    publish: bool = True,
 ) -> tuple[DataFrame, Snapshot]:
     """Incremental refresh from the full updated history, merged into the old fact.
 
@@ -149,7 +157,8 @@ def refresh_warehouse(
     their old values; new texts are numbered after them. The rebuilt fact is
     merged into the old one on case number and code: refreshed keys take
     their new rows, keys only in the old fact keep theirs, nothing is
-    deleted. The fact checks run before publication.
+    deleted. The fact checks run before publication; with ``publish=False``
+    the caller decides what to do with the checked snapshot.
     """
     book = prepare_rules(rules)
     instant = _instant(loaded_at)
@@ -164,6 +173,8 @@ def refresh_warehouse(
     mart = reporting_mart(fact, layers["dim_offense"], layers["dim_geo"], layers["dim_resolution"])
     snap.write(mart_order(mart), "mart")
     checks = snap.write(check_report(fact_checks(fact)), "checks")
+    if not publish:
+        return checks, snap
     return _publish_if_passed(spark, root, snap, checks), snap
 
 

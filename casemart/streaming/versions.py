@@ -1,0 +1,73 @@
+"""Tables that a streaming job upserts, one immutable version per micro-batch.
+
+``foreachBatch`` may run a micro-batch again after a failure, so each
+version is computed from the newest version *before* its batch and written
+to a fresh folder; a replay recomputes the same content from the same base.
+A version becomes current when its record is appended to the table's
+publication log, so readers never see a half-written version.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from casemart.sources.store import PUBLICATIONS, publish, write_table
+
+_WIDTH = 12
+
+
+def version_id(version: int) -> str:
+    return f"{version:0{_WIDTH}d}-{uuid.uuid4().hex[:8]}"
+
+
+class VersionedTable:
+    """A table stored as numbered versions under ``root``.
+
+    Version 0 is the starting content; micro-batch ``b`` writes version
+    ``b + 1``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/{PUBLICATIONS}/*")
+        except AnalysisException:
+            return None
+
+    def location(self, before: int | None = None) -> str | None:
+        """Folder of the newest version, or of the newest one below ``before``."""
+        log = self._log()
+        if log is None:
+            return None
+        if before is not None:
+            log = log.where(F.col("snapshot_id") < F.lit(f"{before:0{_WIDTH}d}"))
+        row = log.orderBy(F.col("snapshot_id").desc()).select("location").first()
+        return None if row is None else row["location"]
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        loc = self.location(before)
+        return None if loc is None else self.spark.read.parquet(loc)
+
+    def publish_location(self, location: str, version: int) -> None:
+        publish(self.spark, self.root, version_id(version), location, kind="version")
+
+    def new_location(self, version: int) -> str:
+        return f"{self.root}/versions/{version_id(version)}"
+
+    def commit(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as ``version`` and make it current."""
+        loc = write_table(df, self.new_location(version))
+        self.publish_location(loc, version)
+        return self.spark.read.parquet(loc)
+
+    def start(self, df: DataFrame) -> None:
+        """Write the starting content as version 0 unless a version already exists."""
+        if self.location() is None:
+            self.commit(df, 0)

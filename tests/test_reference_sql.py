@@ -1,0 +1,86 @@
+"""Each job against DuckDB SQL that states its result, on two table folders."""
+
+from __future__ import annotations
+
+import pytest
+from compare import diff, duckdb_rows
+
+from casemart import jobs
+from casemart.plans import reference_sql as sql
+
+CASES = {
+    "land_reports": (jobs.land_reports, sql.LAND_REPORTS),
+    "csv_roundtrip": (jobs.csv_roundtrip, sql.CSV_ROUNDTRIP),
+    "land_report_updates": (jobs.land_report_updates, sql.LAND_REPORT_UPDATES),
+    "dim_geo": (jobs.dim_geo, sql.DIM_GEO),
+    "dim_offense": (jobs.dim_offense, sql.DIM_OFFENSE),
+    "dim_resolution": (jobs.dim_resolution, sql.DIM_RESOLUTION),
+    "reporting_mart": (jobs.reporting_mart, sql.REPORTING_MART),
+    "export_mart_csv": (jobs.export_mart_csv, sql.EXPORT_MART_CSV),
+    "staging_rejects": (jobs.staging_rejects, sql.STAGING_REJECTS),
+    "validate_staging": (jobs.validate_staging, sql.VALIDATE_STAGING),
+    "quality_checks": (jobs.quality_checks, sql.QUALITY_CHECKS),
+    "build_warehouse": (jobs.build_warehouse, sql.BUILD_WAREHOUSE),
+    "dedup_impact": (jobs.dedup_impact, sql.DEDUP_IMPACT),
+    "dedup_tiebreak_counts": (jobs.dedup_tiebreak_counts, sql.DEDUP_TIEBREAK_COUNTS),
+    "reports_per_case": (jobs.reports_per_case, sql.REPORTS_PER_CASE),
+    "offenses_per_report": (jobs.offenses_per_report, sql.OFFENSES_PER_REPORT),
+    "code_attribute_conflicts": (jobs.code_attribute_conflicts, sql.CODE_ATTRIBUTE_CONFLICTS),
+    "intersection_location_conflicts": (jobs.intersection_location_conflicts, sql.INTERSECTION_LOCATION_CONFLICTS),
+    "category_spelling_map": (jobs.category_spelling_map, sql.CATEGORY_SPELLING_MAP),
+    "staging_key_duplicates": (jobs.staging_key_duplicates, sql.STAGING_KEY_DUPLICATES),
+    "unaccepted_resolutions": (jobs.unaccepted_resolutions, sql.UNACCEPTED_RESOLUTIONS),
+    "fact_key_gaps": (jobs.fact_key_gaps, sql.FACT_KEY_GAPS),
+    "delivery_change_summary": (jobs.delivery_change_summary, sql.DELIVERY_CHANGE_SUMMARY),
+    "case_count": (jobs.case_count, sql.CASE_COUNT),
+    "offense_trend_yearly": (jobs.offense_trend_yearly, sql.OFFENSE_TREND_YEARLY),
+    "offense_trend_quarterly": (jobs.offense_trend_quarterly, sql.OFFENSE_TREND_QUARTERLY),
+    "offense_trend_monthly": (jobs.offense_trend_monthly, sql.OFFENSE_TREND_MONTHLY),
+    "offense_trend_weekly": (jobs.offense_trend_weekly, sql.OFFENSE_TREND_WEEKLY),
+    "top_neighborhoods": (jobs.top_neighborhoods, sql.TOP_NEIGHBORHOODS),
+    "top_districts": (jobs.top_districts, sql.TOP_DISTRICTS),
+    "top_intersections": (jobs.top_intersections, sql.TOP_INTERSECTIONS),
+    "top_categories": (jobs.top_categories, sql.TOP_CATEGORIES),
+    "top_subcategories": (jobs.top_subcategories, sql.TOP_SUBCATEGORIES),
+    "top_categories_by_district": (jobs.top_categories_by_district, sql.TOP_CATEGORIES_BY_DISTRICT),
+    "top_broad_groups": (jobs.top_broad_groups, sql.TOP_BROAD_GROUPS),
+    "district_category_matrix": (jobs.district_category_matrix, sql.DISTRICT_CATEGORY_MATRIX),
+    "severity_profile": (jobs.severity_profile, sql.SEVERITY_PROFILE),
+    "resolution_rate_overall": (jobs.resolution_rate_overall, sql.RESOLUTION_RATE_OVERALL),
+    "resolution_rate_by_category": (jobs.resolution_rate_by_category, sql.RESOLUTION_RATE_BY_CATEGORY),
+    "resolution_rate_by_district": (jobs.resolution_rate_by_district, sql.RESOLUTION_RATE_BY_DISTRICT),
+    "resolution_rate_by_year": (jobs.resolution_rate_by_year, sql.RESOLUTION_RATE_BY_YEAR),
+    "resolution_breakdown": (jobs.resolution_breakdown, sql.RESOLUTION_BREAKDOWN),
+    "offenses_by_month_of_year": (jobs.offenses_by_month_of_year, sql.OFFENSES_BY_MONTH_OF_YEAR),
+    "offenses_by_weekday": (jobs.offenses_by_weekday, sql.OFFENSES_BY_WEEKDAY),
+    "offenses_by_hour": (jobs.offenses_by_hour, sql.OFFENSES_BY_HOUR),
+    "offenses_by_time_bucket": (jobs.offenses_by_time_bucket, sql.OFFENSES_BY_TIME_BUCKET),
+    "weekend_share": (jobs.weekend_share, sql.WEEKEND_SHARE),
+    "weekday_hour_matrix": (jobs.weekday_hour_matrix, sql.WEEKDAY_HOUR_MATRIX),
+    "neighborhood_yearly_trend": (jobs.neighborhood_yearly_trend, sql.NEIGHBORHOOD_YEARLY_TREND),
+    "category_yoy_change": (jobs.category_yoy_change, sql.CATEGORY_YOY_CHANGE),
+    "case_rollup": (jobs.case_rollup, sql.CASE_ROLLUP),
+    "categories_per_case": (jobs.categories_per_case, sql.CATEGORIES_PER_CASE),
+    "coverage_summary": (jobs.coverage_summary, sql.COVERAGE_SUMMARY),
+    "mart_weekly_group_counts": (jobs.mart_weekly_group_counts, sql.MART_WEEKLY_GROUP_COUNTS),
+    "offense_resolution_history": (jobs.offense_resolution_history, sql.OFFENSE_RESOLUTION_HISTORY),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, data_root, name, scale):
+    folder = f"{data_root}/{scale}"
+    job, query = CASES[name]
+    df = job(spark, folder)
+    got = [tuple(r) for r in df.collect()]
+    cols, want = duckdb_rows(folder, query)
+    assert df.columns == [c.lower() for c in cols]
+    assert diff(got, want) == []
+
+
+def test_ordered_jobs_keep_their_order(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    for job in (jobs.reporting_mart, jobs.export_mart_csv):
+        rows = [(r["incident_number"], r["incident_code"], r["report_date"]) for r in job(spark, folder).collect()]
+        assert rows == sorted(rows, key=lambda t: tuple((v is None, v) for v in t))

@@ -59,12 +59,27 @@ def _latest(spark: SparkSession, folder: str) -> DataFrame:
     return build_latest(_staged(spark, folder))
 
 
+def _stored_latest(spark: SparkSession, folder: str, rules: CategoryRules) -> DataFrame:
+    """The latest offenses written once to the run folder and read back.
+
+    Jobs with several consumers of the deduplicated table (dimensions, fact,
+    mart) read this copy instead of repeating staging and the dedup shuffle
+    per consumer; the written copy also cuts the lineage.
+    """
+    latest = build_latest(build_staging(_feed(spark, folder), rules))
+    return spark.read.parquet(write_table(latest, f"{run_folder(spark, 'latest')}/latest"))
+
+
 def _star(spark: SparkSession, folder: str):
     rules = _rules(spark, folder)
-    latest = build_latest(build_staging(_feed(spark, folder), rules))
-    offenses = build_dim_offense(latest, rules)
-    resolutions = build_dim_resolution(latest)
-    return latest, offenses, build_dim_geo(latest), resolutions, build_fact(latest, offenses, resolutions)
+    latest = _stored_latest(spark, folder, rules)
+    # Dimensions are distinct members (codes, places, outcomes), far smaller
+    # than the fact, and each feeds both the fact and the mart, so they are
+    # kept in executor memory (spilling to disk) rather than rebuilt per use.
+    offenses = build_dim_offense(latest, rules).persist()
+    resolutions = build_dim_resolution(latest).persist()
+    places = build_dim_geo(latest).persist()
+    return latest, offenses, places, resolutions, build_fact(latest, offenses, resolutions)
 
 
 # Layers ------------------------------------------------------------------
@@ -292,7 +307,7 @@ def categories_per_case(spark, folder):
 
 def coverage_summary(spark, folder):
     rules = _rules(spark, folder)
-    latest = build_latest(build_staging(_feed(spark, folder), rules))
+    latest = _stored_latest(spark, folder, rules)
     return analytics.coverage_summary(latest, build_dim_offense(latest, rules))
 
 

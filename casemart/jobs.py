@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.operators.lookup import CategoryRules, prepare_rules
-from casemart.plans import analytics, profiling
+from casemart.plans import analytics, models, profiling
 from casemart.plans.changes import change_batch as build_change_batch
 from casemart.plans.dimensions import dim_geo as build_dim_geo
 from casemart.plans.dimensions import dim_offense as build_dim_offense
@@ -386,6 +386,25 @@ def offense_resolution_history(spark, folder):
 
 
 
+# Models ------------------------------------------------------------------
+
+
+def resolution_likelihood_model(spark, folder):
+    """Probability that each offense from 2024 on reaches a finalized resolution."""
+    rules = _rules(spark, folder)
+    return models.resolution_likelihood(_stored_latest(spark, folder, rules), rules)
+
+
+def hotspot_clusters(spark, folder):
+    """Spatial hotspots of offense positions, by weighted k-means."""
+    return models.hotspot_clusters(_latest(spark, folder))
+
+
+def weekly_offense_forecast(spark, folder):
+    """Offense forecasts per broad group for the four weeks after the data."""
+    return models.weekly_offense_forecast(_latest(spark, folder), _rules(spark, folder))
+
+
 # Streaming ---------------------------------------------------------------
 
 FEED_FILES = "incident_reports.parquet"

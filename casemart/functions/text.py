@@ -40,9 +40,8 @@ def parse_local_timestamp(c: Column | str, fmt: str = FEED_DATETIME_FORMAT) -> C
     """
     text = _col(c)
     # Under ANSI mode the parse raises by itself; otherwise it yields NULL and
-    # the explicit check below raises instead.
-    parsed = F.to_timestamp_ntz(text, F.lit(fmt))
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparseable feed datetime: "), text)).cast("timestamp_ntz"),
-    ).otherwise(parsed)
+    # the fallback raises instead. ``coalesce`` evaluates the parse once.
+    failure = F.when(
+        text.isNotNull(), F.raise_error(F.concat(F.lit("unparseable feed datetime: "), text))
+    ).cast("timestamp_ntz")
+    return F.coalesce(F.to_timestamp_ntz(text, F.lit(fmt)), failure)

@@ -1,12 +1,22 @@
 """Reading and writing: the feed and rules, CSV files, snapshots and publication."""
 
 from casemart.sources.csv import cast_by_name, read_csv_text, read_csv_typed, write_csv
-from casemart.sources.feed import conform, feed_tables, read_delivery, read_feed, read_rules, table_path
+from casemart.sources.feed import (
+    conform,
+    feed_tables,
+    header_to_column,
+    read_delivery,
+    read_feed,
+    read_feed_csv,
+    read_rules,
+    table_path,
+)
 from casemart.sources.store import (
     new_snapshot_id,
     publish,
     published_location,
     read_table,
+    register_views,
     run_folder,
     work_root,
     write_table,
@@ -16,6 +26,7 @@ __all__ = [
     "cast_by_name",
     "conform",
     "feed_tables",
+    "header_to_column",
     "new_snapshot_id",
     "publish",
     "published_location",
@@ -23,8 +34,10 @@ __all__ = [
     "read_csv_typed",
     "read_delivery",
     "read_feed",
+    "read_feed_csv",
     "read_rules",
     "read_table",
+    "register_views",
     "run_folder",
     "table_path",
     "work_root",

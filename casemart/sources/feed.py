@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,35 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Header spellings of the published CSV feed that differ from the column
+# names once lower-cased with non-alphanumerics turned into underscores.
+CSV_HEADER_ALIASES = {"report_type_description": "report_type"}
+
+
+def header_to_column(header: str) -> str:
+    """``Incident ID`` -> ``incident_id``: lower case, non-alphanumerics to underscores."""
+    name = re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
+    return CSV_HEADER_ALIASES.get(name, name)
+
+
+def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The feed from headed CSV files as published (headers such as ``Incident ID``).
+
+    Every column is read as text, so codes and case numbers keep leading
+    zeros; headers are mapped to column names, extra columns are ignored, and
+    values are cast to the declared types by name. ``path`` may be a file, a
+    folder or a glob. Files are read whole so quoted line breaks stay inside
+    their value.
+    """
+    from casemart.sources.csv import read_csv_text
+
+    text = read_csv_text(spark, path)
+    renamed = text.select(
+        *[F.col(f"`{c}`").alias(header_to_column(c)) for c in text.columns if not c.startswith("_")]
+    )
+    return conform(renamed, FEED_SCHEMA)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The report feed with its 18 declared columns, taken by name."""
     return conform(spark.read.parquet(path), FEED_SCHEMA)

@@ -86,3 +86,12 @@ def published_location(spark: SparkSession, root: str) -> str | None:
     row = log.orderBy(F.col("snapshot_id").desc()).select("location").first()
     return None if row is None else row["location"]
 
+
+
+def register_views(spark: SparkSession, tables: dict[str, str], prefix: str = "") -> list[str]:
+    """Expose stored tables to SQL users as temporary views named after them."""
+    names = []
+    for name, path in tables.items():
+        spark.read.parquet(path).createOrReplaceTempView(f"{prefix}{name}")
+        names.append(f"{prefix}{name}")
+    return names

@@ -39,3 +39,24 @@ def test_columns_bind_by_header_name(spark):
 
     schema = T.StructType([FEED_SCHEMA["row_id"], FEED_SCHEMA["incident_datetime"]])
     assert [tuple(r) for r in read_csv_typed(spark, path, schema).collect()] == [(1, "x")]
+
+
+def test_published_csv_headers_map_to_feed_columns(spark, tmp_path):
+    from casemart.sources.feed import read_feed_csv
+
+    # Made-up CSV in the published layout: spaced headers, other order, an extra column.
+    path = tmp_path / "feed.csv"
+    path.write_text(
+        "Incident Datetime,Row ID,Incident ID,Incident Number,Report Type Description,Filed Online,"
+        "Incident Code,Incident Category,Incident Subcategory,Incident Description,Resolution,Intersection,"
+        "Police District,Analysis Neighborhood,Latitude,Longitude,data_loaded_at,Report Datetime,Supervisor District\n"
+        '2023/06/14 09:15:00 AM,100000106372,1000001,000000000,Initial,,06372,"  Larceny, Theft ",,"line\nbreak",'
+        'Open or Active,A ST \\ B ST,North,Harbor,37.7749,-122.4194,2023/06/15 08:00:00 AM,2023/06/14 10:00:00 AM,3\n',
+        encoding="utf-8",
+    )
+    row = read_feed_csv(spark, str(path)).collect()[0]
+    assert row["row_id"] == 100000106372 and row["incident_id"] == 1000001
+    assert row["incident_number"] == "000000000" and row["incident_code"] == "06372"
+    assert row["incident_category"] == "  Larceny, Theft " and row["incident_subcategory"] is None
+    assert row["incident_description"] == "line\nbreak" and row["report_type"] == "Initial"
+    assert row["latitude"] == 37.7749 and row["report_datetime"] == "2023/06/14 10:00:00 AM"

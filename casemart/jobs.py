@@ -20,6 +20,7 @@ from casemart.plans.fact import fact_offenses as build_fact
 from casemart.plans.fact import mart_order
 from casemart.plans.fact import reporting_mart as build_mart
 from casemart.plans.history import offense_resolution_history as build_history
+from casemart.plans.history import resolution_transitions as build_transitions
 from casemart.plans.latest import dedup_tiebreak_counts as build_tiebreaks
 from casemart.plans.latest import latest_offenses as build_latest
 from casemart.plans.quality import validate_staging as build_staging_checks
@@ -386,6 +387,18 @@ def offense_resolution_history(spark, folder):
 
 
 
+def resolution_transitions(spark, folder):
+    """Moves between resolution states over the merged history of reports and deliveries."""
+    rules = _rules(spark, folder)
+    landing = newest_line_versions(_feed(spark, folder), _updates(spark, folder))
+    return build_transitions(build_staging(landing, rules))
+
+
+def report_type_mix(spark, folder):
+    """Reports per incident year and report type, with the online share."""
+    return profiling.report_type_mix(_feed(spark, folder))
+
+
 # Models ------------------------------------------------------------------
 
 

@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from casemart.schemas import OFFENSE_KEY
 
 
-def offense_resolution_history(staged: DataFrame) -> DataFrame:
-    """One row per run of equal resolutions in each offense's report sequence.
+def resolution_states(staged: DataFrame) -> DataFrame:
+    """Runs of equal resolutions in each offense's report sequence, numbered by ``state``.
 
     Reports of a ``(incident_number, incident_code)`` are ordered by report
     time, then report id ascending with NULL first. Consecutive reports with
     the same resolution (NULL equal to NULL) form one state; returning to an
-    earlier value starts a new state. ``valid_to`` is the next state's
-    ``valid_from`` (NULL for the last), and ``is_current`` marks the last
-    state. All windows share the key partitioning, so the plan has one
-    shuffle.
+    earlier value starts a new state. All windows share the key
+    partitioning, so the plan has one shuffle.
     """
     keys = list(OFFENSE_KEY)
     order = [
@@ -31,19 +29,53 @@ def offense_resolution_history(staged: DataFrame) -> DataFrame:
         "_starts", starts.cast("int")
     )
     numbered = marked.withColumn(
-        "_state", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        "state", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    states = numbered.groupBy(*keys, "_state").agg(
+    states = numbered.groupBy(*keys, "state").agg(
         F.first("resolution", ignorenulls=False).alias("resolution"),
         F.min("report_datetime").alias("valid_from"),
         F.count(F.lit(1)).alias("reports"),
     )
-    ws = Window.partitionBy(*keys).orderBy("_state")
+    ws = Window.partitionBy(*keys).orderBy("state")
     return states.select(
         *keys,
+        "state",
         "resolution",
         "valid_from",
         F.lead("valid_from").over(ws).alias("valid_to"),
+        F.lead("resolution").over(ws).alias("next_resolution"),
         "reports",
-        (F.col("_state") == F.max("_state").over(Window.partitionBy(*keys))).alias("is_current"),
+        (F.col("state") == F.max("state").over(Window.partitionBy(*keys))).alias("is_current"),
+    )
+
+
+def offense_resolution_history(staged: DataFrame) -> DataFrame:
+    """One row per state of each offense: resolution, validity interval, reports, current flag.
+
+    ``valid_to`` is the next state's ``valid_from`` (NULL for the last state)
+    and ``is_current`` marks the last state.
+    """
+    return resolution_states(staged).select(
+        *OFFENSE_KEY, "resolution", "valid_from", "valid_to", "reports", "is_current"
+    )
+
+
+def resolution_transitions(staged: DataFrame) -> DataFrame:
+    """How offenses move between resolution states.
+
+    One row per (from_resolution, to_resolution) pair of consecutive states
+    (NULL is a state of its own): ``transitions`` counts the moves,
+    ``offenses`` the distinct offenses making them, and ``avg_hours`` the
+    mean time from entering the first state to entering the next.
+    """
+    steps = resolution_states(staged).where(~F.col("is_current")).select(
+        *OFFENSE_KEY,
+        F.col("resolution").alias("from_resolution"),
+        F.col("next_resolution").alias("to_resolution"),
+        (F.timestamp_diff("SECOND", F.col("valid_from"), F.col("valid_to")) / F.lit(3600.0)).alias("hours"),
+    )
+    return steps.groupBy("from_resolution", "to_resolution").agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_distinct(F.struct(*OFFENSE_KEY)).alias("offenses"),
+        F.avg("hours").alias("avg_hours"),
     )

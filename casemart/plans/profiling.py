@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.status import is_accepted_resolution
+from casemart.functions.text import parse_local_timestamp
 from casemart.operators.lookup import CategoryRules, canonicalize_category, classify_category
 from casemart.schemas import FACT_KEY_COLUMNS, FEED_COLUMNS, STAGING_COLUMNS
 
@@ -157,3 +158,35 @@ def delivery_change_summary(landing: DataFrame, delivery: DataFrame) -> DataFram
         .groupBy("delivery_date", "kind")
         .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("row_id").alias("distinct_row_ids"))
     )
+
+
+def report_type_mix(feed: DataFrame) -> DataFrame:
+    """Reports per incident year and report type, with the share filed online.
+
+    Over all raw lines (staging keeps no report type). ``lines`` counts
+    distinct line ids, ``reports`` distinct non-NULL report ids and
+    ``online_reports`` those filed online. Lines and reports are counted in
+    two separate aggregations (each a plain partial-then-final one) whose
+    small results are joined on year and type.
+    """
+    year = F.year(parse_local_timestamp("incident_datetime")).cast("int").alias("year")
+    keyed = feed.select(year, "report_type", "incident_id", "row_id", "filed_online")
+    lines = keyed.groupBy("year", "report_type").agg(F.count_distinct("row_id").alias("lines"))
+    per_report = (
+        keyed.where(F.col("incident_id").isNotNull())
+        .groupBy("year", "report_type", "incident_id")
+        .agg(F.coalesce(F.max(F.col("filed_online").cast("int")), F.lit(0)).alias("online"))
+    )
+    reports = per_report.groupBy("year", "report_type").agg(
+        F.count(F.lit(1)).alias("reports"), F.count_if(F.col("online") == 1).alias("online_reports")
+    )
+    joined = lines.join(reports, ["year", "report_type"], "left")
+    n, online = F.coalesce(F.col("reports"), F.lit(0)), F.coalesce(F.col("online_reports"), F.lit(0))
+    return joined.select(
+        "year",
+        "report_type",
+        n.alias("reports"),
+        "lines",
+        online.alias("online_reports"),
+        F.try_divide(online.cast("double") * 100.0, n.cast("double")).alias("online_pct"),
+    )

@@ -64,6 +64,8 @@ CASES = {
     "coverage_summary": (jobs.coverage_summary, sql.COVERAGE_SUMMARY),
     "mart_weekly_group_counts": (jobs.mart_weekly_group_counts, sql.MART_WEEKLY_GROUP_COUNTS),
     "offense_resolution_history": (jobs.offense_resolution_history, sql.OFFENSE_RESOLUTION_HISTORY),
+    "resolution_transitions": (jobs.resolution_transitions, sql.RESOLUTION_TRANSITIONS),
+    "report_type_mix": (jobs.report_type_mix, sql.REPORT_TYPE_MIX),
 }
 
 

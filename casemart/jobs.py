@@ -80,7 +80,12 @@ def _star(spark: SparkSession, folder: str):
     offenses = build_dim_offense(latest, rules).persist()
     resolutions = build_dim_resolution(latest).persist()
     places = build_dim_geo(latest).persist()
-    return latest, offenses, places, resolutions, build_fact(latest, offenses, resolutions)
+    # The fact is written before anything reads it: the mart's calendar
+    # expressions composed with the fact's key expressions would make one
+    # pipeline too large for whole-stage code generation.
+    fact = build_fact(latest, offenses, resolutions)
+    fact = spark.read.parquet(write_table(fact, f"{run_folder(spark, 'fact')}/fact"))
+    return latest, offenses, places, resolutions, fact
 
 
 # Layers ------------------------------------------------------------------
@@ -420,23 +425,27 @@ def weekly_offense_forecast(spark, folder):
 
 # Streaming ---------------------------------------------------------------
 
-FEED_FILES = "incident_reports.parquet"
-DELIVERY_FILES = "report_updates.parquet"
+def _feed_stream(spark: SparkSession, folder: str) -> tuple[str, str]:
+    return streams.table_stream_source(spark, table_path(folder, "incident_reports"))
+
+
+def _delivery_stream(spark: SparkSession, folder: str) -> tuple[str, str]:
+    return streams.table_stream_source(spark, table_path(folder, "report_updates"))
 
 
 def stream_stage_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the feed as a stream into an append-only table; the table when caught up."""
     run = run_folder(spark, "stream_staging")
-    streams.stage_stream(spark, folder, FEED_FILES, _rules(spark, folder), f"{run}/staging", f"{run}/checkpoint")\
-        .awaitTermination()
+    streams.stage_stream(spark, *_feed_stream(spark, folder), _rules(spark, folder), f"{run}/staging",
+                         f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/staging")
 
 
 def stream_latest_offenses(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the latest row per case and code from a stream; the table when caught up."""
     run = run_folder(spark, "stream_latest")
-    streams.latest_stream(spark, folder, FEED_FILES, _rules(spark, folder), f"{run}/latest", f"{run}/checkpoint")\
-        .awaitTermination()
+    streams.latest_stream(spark, *_feed_stream(spark, folder), _rules(spark, folder), f"{run}/latest",
+                          f"{run}/checkpoint").awaitTermination()
     return VersionedTable(spark, f"{run}/latest").read()
 
 
@@ -444,7 +453,7 @@ def stream_daily_offense_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running offense and case counts per incident date; the counts when caught up."""
     run = run_folder(spark, "stream_daily")
     streams.latest_stream(
-        spark, folder, FEED_FILES, _rules(spark, folder), f"{run}/latest", f"{run}/checkpoint",
+        spark, *_feed_stream(spark, folder), _rules(spark, folder), f"{run}/latest", f"{run}/checkpoint",
         daily_counts_root=f"{run}/daily_counts",
     ).awaitTermination()
     return VersionedTable(spark, f"{run}/daily_counts").read()
@@ -454,7 +463,7 @@ def stream_report_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Apply streamed deliveries to the landing by row id; the landing when caught up."""
     run = run_folder(spark, "stream_landing")
     streams.landing_merge_stream(
-        spark, _feed(spark, folder), folder, DELIVERY_FILES, f"{run}/landing", f"{run}/checkpoint"
+        spark, _feed(spark, folder), *_delivery_stream(spark, folder), f"{run}/landing", f"{run}/checkpoint"
     ).awaitTermination()
     return VersionedTable(spark, f"{run}/landing").read()
 
@@ -463,7 +472,7 @@ def stream_refresh_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the fact current as deliveries stream in; the fact when caught up."""
     run = run_folder(spark, "stream_fact")
     streams.refresh_fact_stream(
-        spark, _feed(spark, folder), _rules(spark, folder), folder, DELIVERY_FILES, f"{run}/warehouse",
+        spark, _feed(spark, folder), _rules(spark, folder), *_delivery_stream(spark, folder), f"{run}/warehouse",
         f"{run}/checkpoint",
     ).awaitTermination()
     return streams.current_fact(spark, f"{run}/warehouse")

@@ -14,15 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.calendar import (
-    calendar_date_from_key,
-    date_key_in_calendar,
-    hour_key,
-    week_ending,
-    week_ending_label,
-)
-from casemart.functions.status import time_of_day_bucket
-from casemart.plans.dimensions import geo_key
+from casemart.functions.calendar import date_key_in_calendar, hour_key
+from casemart.plans.dimensions import dim_date, dim_time, geo_key
 from casemart.rules import MART_MIN_YEAR, OTHER_GROUP
 from casemart.schemas import FACT_COLUMNS, MART_COLUMNS
 
@@ -60,6 +53,8 @@ def reporting_mart(
     offenses: DataFrame,
     places: DataFrame,
     resolutions: DataFrame,
+    calendar: DataFrame | None = None,
+    hours: DataFrame | None = None,
     min_year: int = MART_MIN_YEAR,
 ) -> DataFrame:
     """Flatten the fact and its dimensions for incidents from ``min_year`` on.
@@ -67,29 +62,25 @@ def reporting_mart(
     Inner joins to incident date, report date, incident hour, offense, place
     and resolution: a NULL or unmatched key drops the row, and a code with n
     offense variants gives n x n rows. Rows in the ``Other`` group are left
-    out. Calendar attributes are derived from the date keys with the same
-    expressions that build the calendar, so no calendar join is needed; the
-    year bound is also stated on the raw key, where Parquet can skip data.
+    out. The calendar (5,843 days) and hour (24 rows) dimensions are bounded
+    by construction and broadcast; the year bound is also stated on the raw
+    fact key, where Parquet can skip data.
     """
-    incident_date = calendar_date_from_key("incident_date_id")
-    report_date = calendar_date_from_key("report_date_id")
-    base = (
-        fact.where(F.col("incident_date_id") >= F.lit(min_year * 10000 + 101))
-        .where(F.col("report_date_id").isNotNull() & F.col("incident_time_id").between(0, 23))
-        .select(
-            "incident_number",
-            "incident_code",
-            "offense_count",
-            "offense_id",
-            "geo_id",
-            "resolution_id",
-            incident_date.alias("incident_date"),
-            report_date.alias("report_date"),
-            time_of_day_bucket("incident_time_id").alias("time_of_day_bucket"),
+    spark = fact.sparkSession
+    calendar = dim_date(spark) if calendar is None else calendar
+    hours = dim_time(spark) if hours is None else hours
+    base = fact.where(F.col("incident_date_id") >= F.lit(min_year * 10000 + 101)).select(
+        "incident_number", "incident_code", "offense_count", "offense_id", "geo_id", "resolution_id",
+        "incident_date_id", "report_date_id", "incident_time_id",
+    )
+    incident_day = F.broadcast(
+        calendar.where(F.col("year") >= min_year).select(
+            F.col("date_id").alias("_idate"), F.col("calendar_date").alias("incident_date"),
+            "week_ending", "week_ending_label",
         )
-        .where(F.col("incident_date").isNotNull() & F.col("report_date").isNotNull())
-        .where(F.year("incident_date") >= min_year)
     )
+    report_day = F.broadcast(calendar.select(F.col("date_id").alias("_rdate"), F.col("calendar_date").alias("report_date")))
+    hour = F.broadcast(hours.select(F.col("time_id").alias("_hour"), "time_of_day_bucket"))
     offense_attrs = offenses.where(F.col("offense_category_broad") != F.lit(OTHER_GROUP)).select(
         F.col("offense_id").alias("_oid"), "severity_rank", "offense_category_broad"
     )
@@ -98,28 +89,14 @@ def reporting_mart(
     )
     res_attrs = resolutions.select(F.col("resolution_id").alias("_rid"), "resolution")
     joined = (
-        base.join(offense_attrs, base["offense_id"] == offense_attrs["_oid"], "inner")
+        base.join(incident_day, base["incident_date_id"] == incident_day["_idate"], "inner")
+        .join(report_day, F.col("report_date_id") == report_day["_rdate"], "inner")
+        .join(hour, F.col("incident_time_id") == hour["_hour"], "inner")
+        .join(offense_attrs, F.col("offense_id") == offense_attrs["_oid"], "inner")
         .join(place_attrs, F.col("geo_id") == place_attrs["_gid"], "inner")
         .join(res_attrs, F.col("resolution_id") == res_attrs["_rid"], "inner")
     )
-    return joined.select(
-        "incident_number",
-        "incident_code",
-        "offense_count",
-        "incident_date",
-        week_ending("incident_date").alias("week_ending"),
-        week_ending_label("incident_date").alias("week_ending_label"),
-        "time_of_day_bucket",
-        "report_date",
-        "severity_rank",
-        "offense_category_broad",
-        "district",
-        "intersection",
-        "neighborhood",
-        "latitude",
-        "longitude",
-        "resolution",
-    ).select(*MART_COLUMNS)
+    return joined.select(*MART_COLUMNS)
 
 
 def mart_order(df: DataFrame) -> DataFrame:

@@ -124,7 +124,9 @@ def build_warehouse(
     landing = snap.write(feed.select(*FEED_COLUMNS), "landing")
     layers = _build_layers(spark, snap, landing, book, instant)
     fact = snap.write(fact_offenses(layers["latest"], layers["dim_offense"], layers["dim_resolution"]), "fact")
-    mart = reporting_mart(fact, layers["dim_offense"], layers["dim_geo"], layers["dim_resolution"])
+    mart = reporting_mart(
+        fact, layers["dim_offense"], layers["dim_geo"], layers["dim_resolution"], layers["dim_date"], layers["dim_time"]
+    )
     snap.write(mart_order(mart), "mart")
     dims = {name: layers[name] for name in DIMENSIONS}
     checks = snap.write(warehouse_checks(layers["staged"], layers["latest"], dims, fact), "checks")
@@ -170,7 +172,9 @@ def refresh_warehouse(
     )
     rebuilt = fact_offenses(layers["latest"], layers["dim_offense"], layers["dim_resolution"])
     fact = snap.write(merge_upsert(previous.read(spark, "fact"), rebuilt, list(OFFENSE_KEY)), "fact")
-    mart = reporting_mart(fact, layers["dim_offense"], layers["dim_geo"], layers["dim_resolution"])
+    mart = reporting_mart(
+        fact, layers["dim_offense"], layers["dim_geo"], layers["dim_resolution"], layers["dim_date"], layers["dim_time"]
+    )
     snap.write(mart_order(mart), "mart")
     checks = snap.write(check_report(fact_checks(fact)), "checks")
     if not publish:

@@ -18,6 +18,10 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming dedup keeps one state row per offense: hold it in RocksDB
+    # (off-heap, spilling to local disk) rather than in the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -29,6 +33,9 @@ def get_session(app: str = "casemart", master: str | None = None, shuffle_partit
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULTS)
+    if master and master.startswith("local"):
+        # In local mode the driver JVM runs every task; give it room.
+        settings["spark.driver.memory"] = "8g"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})

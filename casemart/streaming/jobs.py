@@ -1,7 +1,8 @@
 """Structured Streaming versions of staging, dedup, landing merges, fact refresh and daily counts.
 
 Sources are Parquet folders read as file streams with a declared schema
-(``maxFilesPerTrigger`` splits them into micro-batches); progress lives in
+(``files_per_batch`` caps the files per micro-batch; by default a batch
+takes every file that has arrived); progress lives in
 each query's checkpoint, so a stopped job resumes where it left off.
 Appends go to Spark's file sink, which commits files exactly once. Upserts
 go through ``foreachBatch`` into ``VersionedTable`` folders, whose versions
@@ -27,7 +28,7 @@ from casemart.streaming.versions import VersionedTable
 
 
 def read_stream(
-    spark: SparkSession, folder: str, file_glob: str, schema=FEED_SCHEMA, files_per_batch: int = 1
+    spark: SparkSession, folder: str, file_glob: str, schema=FEED_SCHEMA, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of ``folder`` whose names match ``file_glob``.
 
@@ -35,13 +36,25 @@ def read_stream(
     columns in new files do not shift values. Sub-folders are searched too,
     since a delivery often arrives as a folder of part files.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def table_stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
+    """``(folder, file glob)`` that streams the table stored at ``path``.
+
+    A table stored as a folder of part files streams that folder; a table
+    stored as a single file streams its parent folder filtered to its name,
+    because a file stream needs a folder.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return path, "*.parquet"
+    parent = path.rstrip("/").rsplit("/", 1)
+    return parent[0], parent[1]
 
 
 def _run(writer, available_now: bool = True) -> StreamingQuery:
@@ -57,7 +70,7 @@ def stage_stream(
     rules: DataFrame | CategoryRules,
     out_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append the staged form of every arriving line to a Parquet staging table.
 
@@ -103,7 +116,7 @@ def latest_stream(
     rules: DataFrame | CategoryRules,
     table_root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     daily_counts_root: str | None = None,
 ) -> StreamingQuery:
     """Keep one authoritative row per case and code as lines stream in.
@@ -160,7 +173,7 @@ def landing_merge_stream(
     file_glob: str,
     table_root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Upsert arriving deliveries into the landing by ``row_id``, newest line winning.
 
@@ -187,7 +200,7 @@ def refresh_fact_stream(
     file_glob: str,
     warehouse_root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep the offense fact current as deliveries arrive.
 

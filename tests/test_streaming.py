@@ -50,7 +50,8 @@ def test_staging_stream_resumes_without_loss_or_repeats(spark, rules, feed_parts
         _arrive(spark, f"{run}/staging", f"{out}/in", p)
         if p == 0:
             continue
-        streams.stage_stream(spark, f"{out}/in", "*.parquet", rules, f"{out}/table", f"{out}/cp").awaitTermination()
+        streams.stage_stream(spark, f"{out}/in", "*.parquet", rules, f"{out}/table", f"{out}/cp",
+                             files_per_batch=1).awaitTermination()
     streamed = spark.read.parquet(f"{out}/table")
     assert _rows(streamed) == _rows(stage_incidents(feed, rules))
 
@@ -63,7 +64,7 @@ def test_latest_stream_and_daily_counts_equal_batch(spark, rules, feed_parts):
         if p == 0:
             continue
         streams.latest_stream(spark, f"{out}/in", "*.parquet", rules, f"{out}/latest", f"{out}/cp",
-                              daily_counts_root=f"{out}/daily").awaitTermination()
+                              daily_counts_root=f"{out}/daily", files_per_batch=1).awaitTermination()
     batch = latest_offenses(stage_incidents(feed, rules))
     assert _rows(VersionedTable(spark, f"{out}/latest").read()) == _rows(batch)
     daily = batch.groupBy(F.to_date("incident_datetime").alias("incident_date")).agg(
@@ -79,8 +80,8 @@ def test_landing_merge_stream_equals_batch_merge(spark, data_root):
     updates.withColumn("_p", F.abs(F.xxhash64("row_id")) % 2).write.partitionBy("_p").parquet(f"{out}/split")
     for p in range(2):
         spark.read.parquet(f"{out}/split/_p={p}").write.parquet(f"{out}/in/batch{p}")
-        streams.landing_merge_stream(spark, feed, f"{out}/in", "*.parquet", f"{out}/landing", f"{out}/cp")\
-            .awaitTermination()
+        streams.landing_merge_stream(spark, feed, f"{out}/in", "*.parquet", f"{out}/landing", f"{out}/cp",
+                                     files_per_batch=1).awaitTermination()
     assert _rows(VersionedTable(spark, f"{out}/landing").read()) == _rows(newest_line_versions(feed, updates))
 
 

@@ -2,50 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.operators.numbering import dense_number
 from casemart.schemas import OFFENSE_KEY
 
 
+def _same_key(left: str, right: str) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(f"{left}{k}").eqNullSafe(F.col(f"{right}{k}")) for k in OFFENSE_KEY])
+
+
 def resolution_states(staged: DataFrame) -> DataFrame:
-    """Runs of equal resolutions in each offense's report sequence, numbered by ``state``.
+    """Runs of equal resolutions in each offense's report sequence.
 
     Reports of a ``(incident_number, incident_code)`` are ordered by report
     time, then report id ascending with NULL first. Consecutive reports with
     the same resolution (NULL equal to NULL) form one state; returning to an
-    earlier value starts a new state. All windows share the key
-    partitioning, so the plan has one shuffle.
+    earlier value starts a new state.
+
+    Computed as a distributed scan rather than one window per offense, so an
+    offense with a huge share of the reports is still split over many tasks:
+    every report gets its global position in (offense, time) order by range
+    partitioning; a report starts a state when the report just before it
+    belongs to another offense or has another resolution (an equi-join on
+    the unique position); starts are numbered in turn, and each start is
+    paired with the next one to get its end, length and successor. Returns
+    one row per state with ``resolution``, ``valid_from``, ``valid_to``,
+    ``next_resolution``, ``reports`` and ``is_current``.
     """
     keys = list(OFFENSE_KEY)
-    order = [
+    order = [F.col(k).asc_nulls_first() for k in keys] + [
         F.col("report_datetime").asc(),
         F.col("incident_id").asc_nulls_first(),
         F.col("resolution").asc_nulls_first(),
     ]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    starts = ~F.col("resolution").eqNullSafe(F.lag("resolution").over(w)) | (F.row_number().over(w) == 1)
-    marked = staged.select(*keys, "report_datetime", "incident_id", "resolution").withColumn(
-        "_starts", starts.cast("int")
+    rows = dense_number(staged.select(*keys, "report_datetime", "incident_id", "resolution"), order, "_pos")
+    before = rows.select(
+        (F.col("_pos") + 1).alias("_pos"), *[F.col(k).alias(f"_p_{k}") for k in keys],
+        F.col("resolution").alias("_p_resolution"), F.lit(True).alias("_has_prev"),
     )
-    numbered = marked.withColumn(
-        "state", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    flagged = rows.join(before, "_pos", "left")
+    starts_here = (
+        F.col("_has_prev").isNull()
+        | ~_same_key("", "_p_")
+        | ~F.col("resolution").eqNullSafe(F.col("_p_resolution"))
     )
-    states = numbered.groupBy(*keys, "state").agg(
-        F.first("resolution", ignorenulls=False).alias("resolution"),
-        F.min("report_datetime").alias("valid_from"),
-        F.count(F.lit(1)).alias("reports"),
+    starts = flagged.where(starts_here).select(*keys, "_pos", F.col("report_datetime").alias("valid_from"), "resolution")
+    numbered = dense_number(starts, ["_pos"], "_state")
+    following = numbered.select(
+        (F.col("_state") - 1).alias("_state"), *[F.col(k).alias(f"_n_{k}") for k in keys],
+        F.col("_pos").alias("_n_pos"), F.col("valid_from").alias("_n_from"), F.col("resolution").alias("_n_resolution"),
     )
-    ws = Window.partitionBy(*keys).orderBy("state")
-    return states.select(
+    # One scalar: the position after the last report.
+    end = rows.agg(F.coalesce(F.max("_pos"), F.lit(0)).alias("n")).first()["n"] + 1
+    paired = numbered.join(following, "_state", "left")
+    same = F.coalesce(_same_key("", "_n_"), F.lit(False))
+    return paired.select(
         *keys,
-        "state",
+        F.col("_state").alias("state"),
         "resolution",
         "valid_from",
-        F.lead("valid_from").over(ws).alias("valid_to"),
-        F.lead("resolution").over(ws).alias("next_resolution"),
-        "reports",
-        (F.col("state") == F.max("state").over(Window.partitionBy(*keys))).alias("is_current"),
+        F.when(same, F.col("_n_from")).alias("valid_to"),
+        F.when(same, F.col("_n_resolution")).alias("next_resolution"),
+        (F.coalesce(F.col("_n_pos"), F.lit(end)) - F.col("_pos")).alias("reports"),
+        (~same).alias("is_current"),
     )
 
 

@@ -8,7 +8,9 @@ cannot win. This is the warehouse's single large shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.status import is_finalized
@@ -65,25 +67,30 @@ def dedup_tiebreak_counts(staged: DataFrame) -> DataFrame:
     rows are compared: ``finalized`` when their flags differ, else
     ``report_time`` when their report times differ, else ``report_id`` when
     their report ids differ, else ``tie``. ``keys`` counts such keys and
-    ``rows`` their staged rows. Only the top two rows of a key are kept after
-    ranking, and the key's row count travels as a window count.
+    ``rows`` their staged rows. Only the top two rows of a key survive the
+    ranking (a group limit applied before the shuffle), and the key's row
+    count comes from a partial-then-final count, so a key holding a large
+    share of the rows never lands whole in one task.
     """
+    keys = list(OFFENSE_KEY)
     ranked = rank_in_key(
-        staged.withColumn("_final", is_finalized("resolution")), OFFENSE_KEY, deterministic_order(), "_rank"
-    )
-    ranked = ranked.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*OFFENSE_KEY)))
-    top2 = ranked.where((F.col("_rows") >= 2) & (F.col("_rank") <= 2))
-    pairs = top2.groupBy(*OFFENSE_KEY).agg(
-        F.max("_rows").alias("rows"),
-        F.max_by(F.struct("_final", "report_datetime", "incident_id"), F.col("_rank") == 1).alias("a"),
-        F.max_by(F.struct("_final", "report_datetime", "incident_id"), F.col("_rank") == 2).alias("b"),
-    )
+        staged.withColumn("_final", is_finalized("resolution")), keys, deterministic_order(), "_rank"
+    ).where(F.col("_rank") <= 2)
+    fields = F.struct("_final", "report_datetime", "incident_id")
+    pairs = ranked.groupBy(*keys).agg(
+        F.max_by(fields, F.col("_rank") == 1).alias("a"),
+        F.max_by(fields, F.col("_rank") == 2).alias("b"),
+        F.max("_rank").alias("_top"),
+    ).where(F.col("_top") == 2)
+    sizes = staged.groupBy(*[F.col(k).alias(f"_s_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("rows"))
+    cond = reduce(lambda x, y: x & y, [pairs[k].eqNullSafe(sizes[f"_s_{k}"]) for k in keys])
+    joined = pairs.join(sizes, cond, "inner")
     rule = (
         F.when(F.col("a._final") != F.col("b._final"), "finalized")
         .when(~F.col("a.report_datetime").eqNullSafe(F.col("b.report_datetime")), "report_time")
         .when(~F.col("a.incident_id").eqNullSafe(F.col("b.incident_id")), "report_id")
         .otherwise("tie")
     )
-    return pairs.groupBy(rule.alias("rule")).agg(
+    return joined.groupBy(rule.alias("rule")).agg(
         F.count(F.lit(1)).alias("keys"), F.sum("rows").cast("long").alias("rows")
     )

@@ -136,11 +136,17 @@ def latest_stream(
         counts.start(spark.createDataFrame([], "incident_date date, offenses bigint, cases bigint"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        previous = table.read(before=version)
-        current = table.commit(merge_upsert(previous, batch, list(OFFENSE_KEY)), version)
-        if counts is not None:
-            _recount_dates(counts, previous, batch, current, version)
+        # The batch feeds the merge twice (its keys and its rows) and the
+        # recount; keep it so the stateful aggregation runs once per batch.
+        batch = batch.persist()
+        try:
+            version = batch_id + 1
+            previous = table.read(before=version)
+            current = table.commit(merge_upsert(previous, batch, list(OFFENSE_KEY)), version)
+            if counts is not None:
+                _recount_dates(counts, previous, batch, current, version)
+        finally:
+            batch.unpersist()
 
     writer = best.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer)

@@ -95,10 +95,15 @@ def resolution_transitions(staged: DataFrame) -> DataFrame:
         *OFFENSE_KEY,
         F.col("resolution").alias("from_resolution"),
         F.col("next_resolution").alias("to_resolution"),
-        (F.timestamp_diff("SECOND", F.col("valid_from"), F.col("valid_to")) / F.lit(3600.0)).alias("hours"),
+        F.timestamp_diff("SECOND", F.col("valid_from"), F.col("valid_to")).alias("seconds"),
     )
-    return steps.groupBy("from_resolution", "to_resolution").agg(
+    # Whole seconds sum exactly, so the mean does not depend on summation order.
+    per = steps.groupBy("from_resolution", "to_resolution").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct(F.struct(*OFFENSE_KEY)).alias("offenses"),
-        F.avg("hours").alias("avg_hours"),
+        F.sum("seconds").alias("_seconds"),
+    )
+    return per.select(
+        "from_resolution", "to_resolution", "transitions", "offenses",
+        (F.col("_seconds").cast("double") / (F.col("transitions") * 3600).cast("double")).alias("avg_hours"),
     )

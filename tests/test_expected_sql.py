@@ -6,7 +6,7 @@ import pytest
 from compare import diff, duckdb_rows
 
 from casemart import jobs
-from casemart.plans import reference_sql as sql
+from casemart.plans import expected_sql as sql
 
 CASES = {
     "land_reports": (jobs.land_reports, sql.LAND_REPORTS),

@@ -5,7 +5,6 @@ Spark's own functions, so they stay inside whole-stage code generation.
 """
 
 from casemart.functions.calendar import (
-    calendar_date_from_key,
     date_key,
     date_key_in_calendar,
     day_number,
@@ -22,7 +21,6 @@ from casemart.functions.status import is_finalized, is_accepted_resolution, time
 from casemart.functions.text import normalize_for_match, parse_local_timestamp, strip_blanks
 
 __all__ = [
-    "calendar_date_from_key",
     "date_key",
     "date_key_in_calendar",
     "day_number",

@@ -35,14 +35,6 @@ def date_key_in_calendar(c: Column | str) -> Column:
     return F.when(inside, date_key(d))
 
 
-def calendar_date_from_key(key: Column | str) -> Column:
-    """The date of a ``yyyymmdd`` key when it lies in the calendar, else NULL."""
-    k = _col(key)
-    d = F.make_date(F.floor(k / 10000).cast("int"), F.floor((k % 10000) / 100).cast("int"), (k % 100).cast("int"))
-    inside = (d >= F.lit(CALENDAR_START)) & (d < F.lit(CALENDAR_END_EXCLUSIVE))
-    return F.when(k.isNotNull() & (date_key(d) == k) & inside, d)
-
-
 def hour_key(c: Column | str) -> Column:
     """Hour of a wall-clock timestamp, 0-23."""
     return F.hour(_col(c)).cast("int")

@@ -196,141 +196,175 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def case_count(spark, folder):
+    """Cases and offenses over the whole warehouse."""
     return analytics.case_count(_latest(spark, folder))
 
 
 def offense_trend_yearly(spark, folder):
+    """Offenses and cases per incident year."""
     return analytics.offense_trend(_latest(spark, folder), "year")
 
 
 def offense_trend_quarterly(spark, folder):
+    """Offenses and cases per incident year and quarter."""
     return analytics.offense_trend(_latest(spark, folder), "quarter")
 
 
 def offense_trend_monthly(spark, folder):
+    """Offenses and cases per incident year and month."""
     return analytics.offense_trend(_latest(spark, folder), "month")
 
 
 def offense_trend_weekly(spark, folder):
+    """Offenses and cases per Saturday-ending week."""
     return analytics.offense_trend(_latest(spark, folder), "week")
 
 
 def top_neighborhoods(spark, folder):
+    """The ten neighborhoods with the most cases."""
     return analytics.top_by_cases(_latest(spark, folder), "neighborhood", 10)
 
 
 def top_districts(spark, folder):
+    """Districts ranked by cases."""
     return analytics.top_by_cases(_latest(spark, folder), "district", 10)
 
 
 def top_intersections(spark, folder):
+    """The twenty corners with the most cases."""
     return analytics.top_by_cases(_latest(spark, folder), "intersection", 20)
 
 
 def top_categories(spark, folder):
+    """The ten most common canonical categories."""
     return analytics.top_categories(_latest(spark, folder), 10)
 
 
 def top_subcategories(spark, folder):
+    """The ten most common subcategories."""
     return analytics.top_subcategories(_latest(spark, folder), 10)
 
 
 def top_categories_by_district(spark, folder):
+    """The three most common categories in each district."""
     return analytics.top_categories_by_district(_latest(spark, folder), 3)
 
 
 def top_broad_groups(spark, folder):
+    """Broad groups ranked by offenses, with their share."""
     return analytics.top_broad_groups(_latest(spark, folder), _rules(spark, folder))
 
 
 def district_category_matrix(spark, folder):
+    """Offenses and cases per district and broad group."""
     return analytics.district_category_matrix(_latest(spark, folder), _rules(spark, folder))
 
 
 def severity_profile(spark, folder):
+    """Offenses and cases per severity rank, unranked included."""
     return analytics.severity_profile(_latest(spark, folder), _rules(spark, folder))
 
 
 def resolution_rate_overall(spark, folder):
+    """Share of offenses in a finalized state."""
     return analytics.resolution_rate(_latest(spark, folder), None)
 
 
 def resolution_rate_by_category(spark, folder):
+    """Resolution rate per canonical category."""
     return analytics.resolution_rate(_latest(spark, folder), "category")
 
 
 def resolution_rate_by_district(spark, folder):
+    """Resolution rate per district."""
     return analytics.resolution_rate(_latest(spark, folder), "district")
 
 
 def resolution_rate_by_year(spark, folder):
+    """Resolution rate per incident year."""
     return analytics.resolution_rate(_latest(spark, folder), "year")
 
 
 def resolution_breakdown(spark, folder):
+    """Offenses per exact resolution text, with share and acceptance."""
     return analytics.resolution_breakdown(_latest(spark, folder))
 
 
 def offenses_by_month_of_year(spark, folder):
+    """Offenses per calendar month over all years."""
     return analytics.offenses_by_month_of_year(_latest(spark, folder))
 
 
 def offenses_by_weekday(spark, folder):
+    """Offenses per weekday of the incident."""
     return analytics.offenses_by_weekday(_latest(spark, folder))
 
 
 def offenses_by_hour(spark, folder):
+    """Offenses per incident hour, all 24 hours shown."""
     return analytics.offenses_by_hour(spark, _latest(spark, folder))
 
 
 def offenses_by_time_bucket(spark, folder):
+    """Offenses per time-of-day bucket, with share."""
     return analytics.offenses_by_time_bucket(spark, _latest(spark, folder))
 
 
 def weekend_share(spark, folder):
+    """Weekend against weekday offenses, with offenses per day."""
     return analytics.weekend_share(_latest(spark, folder))
 
 
 def weekday_hour_matrix(spark, folder):
+    """Offenses per weekday and hour, for a heat map."""
     return analytics.weekday_hour_matrix(_latest(spark, folder))
 
 
 def neighborhood_yearly_trend(spark, folder):
+    """Offenses per neighborhood and year with change on the year before."""
     return analytics.neighborhood_yearly_trend(_latest(spark, folder))
 
 
 def category_yoy_change(spark, folder):
+    """Offenses per category and year with change on the year before."""
     return analytics.category_yoy_change(_latest(spark, folder))
 
 
 def case_rollup(spark, folder):
+    """One row per case: offenses, resolved offenses, top severity, time span."""
     return analytics.case_rollup(_latest(spark, folder), _rules(spark, folder))
 
 
 def categories_per_case(spark, folder):
+    """Distribution of distinct categories and groups per case."""
     return analytics.categories_per_case(_latest(spark, folder), _rules(spark, folder))
 
 
 def coverage_summary(spark, folder):
+    """Fact size and the incident date span behind it."""
     rules = _rules(spark, folder)
     latest = _stored_latest(spark, folder, rules)
     return analytics.coverage_summary(latest, build_dim_offense(latest, rules))
 
 
 def mart_weekly_group_counts(spark, folder):
+    """Weekly totals per broad group read from the flat mart."""
     latest, offenses, places, resolutions, fact = _star(spark, folder)
     return analytics.mart_weekly_group_counts(build_mart(fact, offenses, places, resolutions))
 
 
 def approx_cases_by_district(spark, folder):
+    """Exact offenses and approximate distinct cases per district."""
     return analytics.approx_cases(_latest(spark, folder), "district")
 
 
 def approx_cases_by_month(spark, folder):
+    """Exact offenses and approximate distinct cases per incident month."""
     return analytics.approx_cases(_latest(spark, folder), "month")
 
 
 def report_lag_quantiles(spark, folder):
+    """Approximate quantiles of report lag in hours per broad group."""
     return analytics.report_lag_quantiles(_latest(spark, folder), _rules(spark, folder))
 
 
@@ -338,47 +372,58 @@ def report_lag_quantiles(spark, folder):
 
 
 def dedup_impact(spark, folder):
+    """What the dedup removes: rows in, offenses out, rows per case and per offense."""
     return profiling.dedup_impact(_staged(spark, folder))
 
 
 def dedup_tiebreak_counts(spark, folder):
+    """How many repeated offenses each step of the dedup ordering settles."""
     return build_tiebreaks(_staged(spark, folder))
 
 
 def reports_per_case(spark, folder):
+    """Distribution of reports per case."""
     return profiling.reports_per_case(_staged(spark, folder))
 
 
 def offenses_per_report(spark, folder):
+    """Distribution of offense codes per report."""
     return profiling.offenses_per_report(_staged(spark, folder))
 
 
 def code_attribute_conflicts(spark, folder):
+    """Codes with more than one category/subcategory/description tuple."""
     return profiling.code_attribute_conflicts(_latest(spark, folder))
 
 
 def intersection_location_conflicts(spark, folder):
+    """Corners recorded at several positions or places."""
     return profiling.intersection_location_conflicts(_latest(spark, folder))
 
 
 def category_spelling_map(spark, folder):
+    """How every raw category spelling is canonicalized, with its frequency."""
     return profiling.category_spelling_map(_feed(spark, folder), _rules(spark, folder))
 
 
 def staging_key_duplicates(spark, folder):
+    """Report id and code pairs repeated in staging."""
     return profiling.staging_key_duplicates(_staged(spark, folder))
 
 
 def unaccepted_resolutions(spark, folder):
+    """Resolution texts of latest offenses outside the accepted four."""
     return profiling.unaccepted_resolutions(_latest(spark, folder))
 
 
 def fact_key_gaps(spark, folder):
+    """Fact rows with missing dimension keys, naming them."""
     *_, fact = _star(spark, folder)
     return profiling.fact_key_gaps(fact)
 
 
 def delivery_change_summary(spark, folder):
+    """Per delivery day: new, changed and unchanged delivered lines."""
     return profiling.delivery_change_summary(_feed(spark, folder), _updates(spark, folder))
 
 

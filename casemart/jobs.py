@@ -72,19 +72,26 @@ def _stored_latest(spark: SparkSession, folder: str, rules: CategoryRules) -> Da
 
 
 def _star(spark: SparkSession, folder: str):
+    """Latest rows, offense, place and resolution members, and the fact, each written once.
+
+    Several consumers read each of them (the fact and the mart both join the
+    members), so they are stored under the run folder and read back rather
+    than recomputed or cached for the rest of the session. The fact is
+    written before anything reads it: the mart's expressions composed with
+    the fact's key expressions would make one pipeline too large for
+    whole-stage code generation.
+    """
     rules = _rules(spark, folder)
+    run = run_folder(spark, "star")
     latest = _stored_latest(spark, folder, rules)
-    # Dimensions are distinct members (codes, places, outcomes), far smaller
-    # than the fact, and each feeds both the fact and the mart, so they are
-    # kept in executor memory (spilling to disk) rather than rebuilt per use.
-    offenses = build_dim_offense(latest, rules).persist()
-    resolutions = build_dim_resolution(latest).persist()
-    places = build_dim_geo(latest).persist()
-    # The fact is written before anything reads it: the mart's calendar
-    # expressions composed with the fact's key expressions would make one
-    # pipeline too large for whole-stage code generation.
-    fact = build_fact(latest, offenses, resolutions)
-    fact = spark.read.parquet(write_table(fact, f"{run_folder(spark, 'fact')}/fact"))
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write_table(df, f"{run}/{name}"))
+
+    offenses = stored(build_dim_offense(latest, rules), "dim_offense")
+    resolutions = stored(build_dim_resolution(latest), "dim_resolution")
+    places = stored(build_dim_geo(latest), "dim_geo")
+    fact = stored(build_fact(latest, offenses, resolutions), "fact")
     return latest, offenses, places, resolutions, fact
 
 

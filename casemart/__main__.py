@@ -1,8 +1,7 @@
 """Run one warehouse job from the command line.
 
     python -m casemart build_warehouse /data/feed --show 25
-    spark-submit --master yarn --py-files casemart.zip casemart/__main__.py \
-        top_categories /data/feed --output /out/top_categories
+    spark-submit --py-files casemart.zip casemart/__main__.py top_categories /data/feed --output /out/top
 
 The folder holds the ``incident_reports``, ``report_updates`` and
 ``category_rules`` Parquet tables. The job's result is shown, written as

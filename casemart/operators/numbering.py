@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from casemart.sources.store import work_root
 
+# Inputs of at most this many rows are numbered in one task: the count is
+# checked first, so the task's size is bounded whatever the data.
+SMALL_INPUT_ROWS = 10_000
+
 
 def dense_number(
     df: DataFrame,
@@ -26,10 +30,16 @@ def dense_number(
     same partitions, even if a lost executor forces a recomputation. The
     per-partition counts table has one row per partition, so it is small by
     construction and broadcast safely. Ties in ``order`` get consecutive
-    numbers in no promised order; pass distinct rows for stable ids.
+    numbers in no promised order; pass distinct rows for stable ids. An
+    input of at most ``SMALL_INPUT_ROWS`` rows (checked by a count that stops
+    early) is numbered in one task instead.
     ``order`` takes column names (ascending) or sort expressions; ``start``
     may be a column, for example an offset taken from stored ids.
     """
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
+        position = F.row_number().over(Window.orderBy(*order))
+        return df.coalesce(1).withColumn(name, (position - 1 + start_col).cast("long"))
     work_root(df.sparkSession)
     ordered = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_part_rows"))
@@ -45,7 +55,6 @@ def dense_number(
     local = ordered.withColumn(
         "_part_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         local.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_part_offset") + F.col("_part_pos") - 1 + start_col).cast("long"))

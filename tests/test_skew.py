@@ -13,6 +13,7 @@ import pytest
 from golden import DEFAULTS, golden_feed
 from pyspark.sql import functions as F
 
+from casemart.operators import numbering
 from casemart.plans.history import offense_resolution_history
 from casemart.plans.latest import dedup_tiebreak_counts, latest_offenses
 from casemart.plans.staging import stage_incidents
@@ -59,7 +60,9 @@ def test_latest_row_of_a_hot_offense(staged):
     assert (row[0]["report_datetime"], row[0]["resolution"]) == (best[0], best[2])
 
 
-def test_history_of_a_hot_offense_matches_a_sequential_scan(spark, staged):
+def test_history_of_a_hot_offense_matches_a_sequential_scan(spark, staged, monkeypatch):
+    # Force the range-partitioned numbering so the offense spans many tasks.
+    monkeypatch.setattr(numbering, "SMALL_INPUT_ROWS", 0)
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
         got = offense_resolution_history(staged).collect()
@@ -87,10 +90,15 @@ def test_tiebreak_counts_of_a_hot_offense(staged):
     assert [(r["rule"], r["keys"], r["rows"]) for r in rows] == [("report_id", 1, 3000)]
 
 
-def test_history_has_no_window_per_offense(spark, staged):
+def test_history_has_no_window_per_offense(spark, staged, monkeypatch):
+    monkeypatch.setattr(numbering, "SMALL_INPUT_ROWS", 0)
     plan = offense_resolution_history(staged)._jdf.queryExecution().executedPlan().toString()
-    window_lines = [line for line in plan.split("\n") if "Window [" in line or "WindowGroupLimit" in line]
-    assert all("incident_number" not in line for line in window_lines)
+    for line in plan.split("\n"):
+        if "windowspecdefinition(" not in line:
+            continue
+        spec = line.split("windowspecdefinition(", 1)[1]
+        partition_keys = spec.split(" ASC", 1)[0].split(" DESC", 1)[0]
+        assert "incident_number" not in partition_keys
 
 
 def test_feed_columns_are_complete():

@@ -147,3 +147,21 @@ def test_failed_build_is_not_published_and_keeps_the_previous_one(spark, rules):
     checks, bad = build_warehouse(spark, bad_feed, rules, root)
     assert not any(r["published"] for r in checks.collect())
     assert published_location(spark, root) == good.location
+
+
+def test_published_build_is_queryable_as_views(spark, rules):
+    from casemart.plans.warehouse import Snapshot
+    from casemart.sources.store import register_views
+
+    root = run_folder(spark, "test-views")
+    build_warehouse(spark, golden_feed(spark), rules, root)
+    snap = Snapshot.at(published_location(spark, root))
+    names = register_views(spark, {k: v for k, v in snap.tables.items() if k in ("fact", "dim_offense", "mart")},
+                           prefix="golden_")
+    assert sorted(names) == ["golden_dim_offense", "golden_fact", "golden_mart"]
+    row = spark.sql(
+        "SELECT count(*) AS n FROM golden_fact f JOIN golden_dim_offense o ON f.offense_id = o.offense_id "
+        "WHERE o.offense_category_broad = 'Violent'"
+    ).collect()[0]
+    assert row["n"] == 8  # seven Robbery offenses and one Human Trafficking
+    assert spark.sql("SELECT count(*) FROM golden_mart").collect()[0][0] == 8

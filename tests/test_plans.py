@@ -29,3 +29,13 @@ def test_reports_stay_in_the_jvm(spark, data_root):
         plan = _plan(job(spark, folder))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_mart_broadcasts_its_dimensions(spark, data_root):
+    from casemart.jobs import _star
+    from casemart.plans.fact import reporting_mart
+
+    latest, offenses, places, resolutions, fact = _star(spark, f"{data_root}/sf0.01")
+    plan = _plan(reporting_mart(fact, offenses, places, resolutions))
+    assert plan.count("BroadcastHashJoin") >= 6
+    assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan

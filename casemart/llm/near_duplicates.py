@@ -26,8 +26,12 @@ from casemart.llm.text import LOWER, Block, map_blocks, mix, range_hashes, windo
 SHINGLE = 5
 BANDS, ROWS = 32, 4
 PIVOT_ROUNDS = 2
-#: Below this share of equal minima a pair is dropped; at a similarity of 0.75 that happens less than once in 10^9.
-LEAST_AGREEMENT = 0.5
+#: The share of equal minima may fall below the similarity by this much, over three standard deviations.
+MARGIN = 0.13
+BLOCK_ROWS = 1024
+BAND_BITS = 5
+#: Size of the bitmap of documents whose full sets are wanted.
+MARK_BITS = 1 << 26
 
 _seeds = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_seeds[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -75,43 +79,71 @@ def signatures(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataF
 
 
 def _bands(texts: DataFrame) -> DataFrame:
-    """A row for each text and band, keyed by the band's minima."""
+    """A row for each text and band, keyed by the band's number and a hash of its minima."""
 
     def run(batches):
-        numbers = np.arange(1, BANDS + 1, dtype=np.uint64) << np.uint64(48)
+        numbers = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
             minima = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, BANDS, ROWS)
             keys = np.broadcast_to(numbers, minima.shape[:2])
             for k in range(ROWS):
                 keys = mix(keys ^ minima[:, :, k])
+            keys = keys >> np.uint64(BAND_BITS) | numbers << np.uint64(64 - BAND_BITS)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.ravel().view(np.int64)), batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), BANDS)))], ["bucket", "id"])
 
     return texts.select("id", "minima").mapInArrow(run, f"bucket long, id {texts.schema['id'].dataType.simpleString()}")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, docs: DataFrame, least: float, id: str, text: str) -> DataFrame:
-    """The pairs (one, two) whose sets overlap by ``least`` or more: first by minima, then by all shingles."""
+def _shingle_sets(docs: DataFrame, ids: DataFrame, id: str, text: str) -> DataFrame:
+    """Shingles of the documents that ``ids`` lists, and of a few others.
+
+    A bitmap of fixed size says which ids may be listed, so texts are read
+    where they lie instead of being moved to a join.
+    """
+    mark = lambda c: F.pmod(F.xxhash64(c), F.lit(MARK_BITS))
+    # Spark counts the places of a bitmap from one.
+    listed = ids.select((mark("id") + 1).alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits")).collect()
+    bitmap = np.zeros((MARK_BITS // 32768 + 2, 4096), np.uint8)
+    for row in listed:
+        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    kind = docs.schema[id].dataType.simpleString()
+
+    def work(block: Block) -> pa.RecordBatch:
+        marks = block.column("mark").to_numpy()
+        wanted = np.flatnonzero(shared.value[marks // 32768 + 1, marks % 32768 // 8] >> (marks % 8).astype(np.uint8) & 1)
+        values, first = _shingles(block)
+        cut = [values[first[i] : first[i + 1]].tobytes() for i in wanted.tolist()]
+        return pa.RecordBatch.from_arrays([block.column("id").take(pa.array(wanted)), pa.array(cut, pa.binary())], ["id", "shingles"])
+
+    marked = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), mark(id).alias("mark"))
+    return map_blocks(marked, work, f"id {kind}, shingles binary", ("id", "text", "mark"))
+
+
+def _minima(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
+
+
+def _likely(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs whose sizes and minima allow an overlap of ``least``."""
     one, two = (texts.select(F.col("id").alias(n), F.col("minima").alias(f"{n}_minima"), F.col("n_shingles").alias(f"{n}_size")) for n in ("one", "two"))
     kind = texts.schema["id"].dataType.simpleString()
 
     def agree(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, BANDS * ROWS) for c in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
+            same = (_minima(batch.column(2)) == _minima(batch.column(3))).mean(axis=1)
+            yield batch.select([0, 1]).filter(pa.array(same >= least - MARGIN))
 
     sized = pairs.join(one, "one").join(two, "two").where(
         F.least("one_size", "two_size") >= least * F.greatest("one_size", "two_size"))
-    likely = stored(sized.select("one", "two", "one_minima", "two_minima").mapInArrow(agree, f"one {kind}, two {kind}"), "likely_pairs")
-    wanted = likely.select(F.explode(F.array("one", "two")).alias("wanted")).distinct()
-    full = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(wanted, F.col("id") == F.col("wanted"), "left_semi")
+    return sized.select("one", "two", "one_minima", "two_minima").mapInArrow(agree, f"one {kind}, two {kind}")
 
-    def sets(block: Block) -> pa.RecordBatch:
-        values, first = _shingles(block)
-        cut = [values[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
-        return pa.RecordBatch.from_arrays([block.column("id"), pa.array(cut, pa.large_binary()).cast(pa.binary())], ["id", "shingles"])
 
-    own = stored(map_blocks(full, sets, f"id {kind}, shingles binary", ("id", "text")).dropDuplicates(["id"]), "shingles")
+def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs whose full sets overlap by ``least`` or more, as links."""
+    kind = sets.schema["id"].dataType.simpleString()
 
     def overlap(batches):
         for batch in batches:
@@ -120,10 +152,73 @@ def _similar(pairs: DataFrame, texts: DataFrame, docs: DataFrame, least: float,
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
                 common = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
                 keep.append(common >= least * (len(a) + len(b) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(0)], ["node", "low"]).filter(pa.array(keep, pa.bool_()))
+
+    both = pairs.join(sets.toDF("one", "one_set"), "one").join(sets.toDF("two", "two_set"), "two")
+    return both.select("one", "two", "one_set", "two_set").mapInArrow(overlap, f"node {kind}, low {kind}")
 
-    both = likely.join(own.toDF("one", "one_set"), "one").join(own.toDF("two", "two_set"), "two")
-    return both.select("one", "two", "one_set", "two_set").mapInArrow(overlap, f"one {kind}, two {kind}")
+
+def _across_components(open: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Likely pairs between different components of a bucket, compared block by block.
+
+    ``open`` has bucket, id and part. Members outside a bucket's first component
+    meet all its members; both sides are dealt into blocks of about
+    ``BLOCK_ROWS``, so a large bucket is many small tasks. Pairs that don't agree in enough
+    minima never become rows, and those that meet in several buckets become one
+    row, in the first band they share.
+    """
+    sizes = open.groupBy("bucket").agg(F.min("part").alias("main"), F.count(F.lit(1)).alias("n"))
+    others = open.join(sizes, "bucket").groupBy("bucket").agg(
+        F.first("main").alias("main"), F.ceil(F.first("n") / BLOCK_ROWS).alias("all_blocks"),
+        F.ceil(F.sum((F.col("part") != F.col("main")).cast("int")) / BLOCK_ROWS).alias("blocks"))
+    rows = open.join(stored(others, "bucket_sizes"), "bucket").join(texts.select("id", "minima"), "id")
+    block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), (F.col(n) - 1).cast("int")))
+    columns = ["id", "part", "minima"]
+    outside = rows.where("part != main").select("bucket", block("blocks").alias("row"), every("all_blocks").alias("column"), F.lit(True).alias("outside"), *columns)
+    inside = rows.select("bucket", every("blocks").alias("row"), block("all_blocks").alias("column"), F.lit(False).alias("outside"), *columns)
+    keys = ["bucket", "row", "column"]
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def compare(group: pa.Table) -> pa.Table:
+        parts, minima = group.column("part").to_numpy(), _minima(group.column("minima"))
+        outside = group.column("outside").to_numpy()
+        band = (np.frombuffer(np.int64(group.column("bucket")[0].as_py()).tobytes(), np.uint64)[0] >> np.uint64(64 - BAND_BITS)).astype(int)
+        all, one, two = np.flatnonzero(~outside), [], []
+        for i in np.flatnonzero(outside).tolist():
+            near = all[parts[all] < parts[i]]
+            same = minima[near] == minima[i]
+            shared = same.reshape(len(near), BANDS, ROWS).all(axis=2)
+            fits = (same.mean(axis=1) >= least - MARGIN) & (shared.argmax(axis=1) == band)
+            two += near[fits].tolist()
+            one += [i] * int(fits.sum())
+        ids = group.column("id").combine_chunks()
+        return pa.table({"a": ids.take(pa.array(one, pa.int64())), "b": ids.take(pa.array(two, pa.int64()))})
+
+    def run(batches):
+        """Groups are sorted and may go on in the next batch."""
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            ends = _group_ends(table, keys)
+            for low, high in zip([0, *ends[:-2]], ends[:-1]):
+                yield from compare(table.slice(low, high - low)).to_batches()
+            rest = table.slice(ends[-2] if len(ends) > 1 else 0)
+        if rest is not None and len(rest):
+            yield from compare(rest).to_batches()
+
+    dealt = outside.union(inside).repartition(*keys).sortWithinPartitions(*keys)
+    return dealt.mapInArrow(run, f"a {kind}, b {kind}")
+
+
+def _group_ends(table: pa.Table, keys: list[str]) -> list[int]:
+    """Where each run of equal keys ends."""
+    changes = np.zeros(max(len(table) - 1, 0), bool)
+    for key in keys:
+        values = table.column(key).to_numpy()
+        changes |= values[1:] != values[:-1]
+    return [*(np.flatnonzero(changes) + 1).tolist(), len(table)]
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.75, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,6 +237,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.75, id: str = "doc_id", te
     bands = _bands(texts)
     shared = stored(bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "buckets")
     members = stored(bands.join(shared, "bucket"), "members")
+    sets = stored(_shingle_sets(docs, members, id, text), "shingles")
     links, parts = None, None
     for turn in range(PIVOT_ROUNDS + 1):
         labelled = members.withColumn("part", F.col("id"))
@@ -154,18 +250,14 @@ def near_duplicates(docs: DataFrame, least: float = 0.75, id: str = "doc_id", te
         if turn < PIVOT_ROUNDS:
             pairs = open.where("part != pivot.part").select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
         else:
-            open = stored(open.select("bucket", "id", "part"), "open")
-            pairs = open.join(open.toDF("bucket", "b", "other"), "bucket").where("part < other").select(F.col("id").alias("a"), "b")
-        pairs = stored(pairs.select(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("two")).distinct(), "pairs")
-        if pairs.isEmpty():
-            break
-        found = _similar(pairs, texts, docs, least, id, text).select(F.col("two").alias("node"), F.col("one").alias("low"))
+            pairs = _across_components(stored(open.select("bucket", "id", "part"), "open"), texts, least)
+        pairs = pairs.select(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("two"))
+        if turn < PIVOT_ROUNDS:
+            pairs = _likely(stored(pairs.distinct(), "pairs"), texts, least)
+        found = _linked(stored(pairs, "likely_pairs"), sets, least)
         links = stored(found if links is None else links.union(found), "links")
         parts = connected_components(links)
     grouped = signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
-    if parts is not None:
-        grouped = grouped.join(parts, F.col("first") == F.col("node"), "left")
-    else:
-        grouped = grouped.withColumn("low", F.col("first"))
+    grouped = grouped.join(parts, F.col("first") == F.col("node"), "left")
     component = F.coalesce("low", "first", "doc_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))

@@ -67,10 +67,10 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
     ``values`` holds bytes or the hashes of smaller units.
     """
-    codes = _BYTE_CODES[values] if values.dtype == np.uint8 else values
-    up, down = _power_table(len(codes) + 1)
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * up[: len(codes)], out=sums[1:])
+    up, down = _power_table(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.multiply(_BYTE_CODES[values] if values.dtype == np.uint8 else values, up[: len(values)], out=sums[1:])
+    np.cumsum(sums, out=sums)
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 

@@ -94,7 +94,7 @@ class TokenCounter:
             return before or ""
         key = before, begun
         if key not in self.classes:
-            self.classes[key] = tuple(p for p in longer if self.follows(before, p))
+            self.classes[key] = tuple(p for p in longer if self.merged(before + p) == [before, p])
         return self.classes[key] or None
 
     def number(self, begun: list[tuple[str, str | None, int]]) -> int:

@@ -25,7 +25,7 @@ from casemart.llm.text import LOWER, Block, blocks, map_blocks, range_hashes, wo
 
 ORDER = 5
 #: Contexts of each length from three bytes on; the most frequent ones stay, others fall back on shorter ones.
-MAX_CONTEXTS = 40_000
+MAX_CONTEXTS = 24_000
 _SLOT_BITS = 19
 #: Words whose counts every task gets.
 FREQUENT_WORDS = 1 << 17

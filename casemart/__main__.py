@@ -5,7 +5,8 @@
 
 The folder holds the ``incident_reports``, ``report_updates`` and
 ``category_rules`` Parquet tables. The job's result is shown, written as
-Parquet to ``--output`` (a new path), or only counted.
+Parquet to ``--output`` (a new path), or only counted. A job that reports
+data checks ends with status 1 when one fails.
 """
 
 from __future__ import annotations
@@ -34,21 +35,29 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", help="folder holding the input tables")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]; default: from spark-submit")
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder for written tables")
+    parser.add_argument("--root", default=None, help="lasting folder of the warehouse to build or refresh")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--output", default=None, help="write the result as Parquet to this new path")
     args = parser.parse_args(argv)
 
-    spark = get_session(app=f"casemart-{args.job}", master=args.master)
-    if args.checkpoint_dir:
-        spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
-        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = catalog[args.job](spark, args.folder)
+    job = catalog[args.job]
+    if args.root and "root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} has no lasting folder")
+    shared = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+    spark = get_session(app=f"casemart-{args.job}", master=args.master, extra=shared)
+    result = job(spark, args.folder, **({"root": args.root} if args.root else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.output and not args.show:
         print(f"{args.job}: {result.count()} rows")
+    if "passed" in result.columns:
+        # A report of checks has one row for each check.
+        failed = result.where("not passed").collect()
+        for row in failed:
+            print(f"failed: {row['relation']} {row['check']} {row['columns']}: {row['failures']}")
+        return int(bool(failed))
     return 0
 
 

@@ -30,6 +30,17 @@ def normalize_for_match(c: Column | str) -> Column:
     return F.lower(strip_blanks(c))
 
 
+def wall_clock_seconds(start: Column | str, end: Column | str) -> Column:
+    """Seconds between two wall-clock times as a clock without daylight saving shows them.
+
+    ``timestamp_diff`` would go through the session's time zone and lose or
+    gain an hour across its clock changes.
+    """
+    a, b = _col(start), _col(end)
+    of_day = lambda c: F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    return F.datediff(F.to_date(b), F.to_date(a)).cast("long") * 86400 + of_day(b) - of_day(a)
+
+
 def parse_local_timestamp(c: Column | str, fmt: str = FEED_DATETIME_FORMAT) -> Column:
     """Parse 12-hour wall-clock text (``2023/06/14 09:15:00 PM``) without a zone.
 

@@ -26,16 +26,13 @@ from casemart.plans.latest import latest_offenses as build_latest
 from casemart.plans.quality import validate_staging as build_staging_checks
 from casemart.plans.staging import stage_incidents as build_staging
 from casemart.plans.staging import staging_rejects as build_rejects
-from casemart.plans.warehouse import (
-    build_warehouse as run_build,
-    first_fact_build,
-    newest_line_versions,
-    refresh_warehouse,
-)
+from casemart.plans.warehouse import Snapshot, first_fact_build, newest_line_versions
+from casemart.plans.warehouse import build_warehouse as run_build
+from casemart.plans.warehouse import refresh_warehouse as run_refresh
 from casemart.schemas import FEED_SCHEMA, MART_SCHEMA
 from casemart.sources.csv import read_csv_typed, write_csv
 from casemart.sources.feed import read_delivery, read_feed, read_rules, table_path
-from casemart.sources.store import run_folder, write_table
+from casemart.sources.store import publish, published_location, run_folder, write_table
 from casemart.streaming import jobs as streams
 from casemart.streaming.versions import VersionedTable
 
@@ -139,14 +136,14 @@ def fact_offenses(spark: SparkSession, folder: str) -> DataFrame:
 def reporting_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The flat 2022+ extract, stored whole and delivered in its order."""
     latest, offenses, places, resolutions, fact = _star(spark, folder)
-    mart = mart_order(build_mart(fact, offenses, places, resolutions))
-    path = write_table(mart, f"{run_folder(spark, 'mart')}/mart")
+    path = write_table(build_mart(fact, offenses, places, resolutions), f"{run_folder(spark, 'mart')}/mart")
     return mart_order(spark.read.parquet(path))
 
 
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The 25 checks over one build of every layer."""
-    checks, _ = run_build(spark, _feed(spark, folder), _rules(spark, folder), run_folder(spark, "checks"))
+    checks, _ = run_build(
+        spark, _feed(spark, folder), _rules(spark, folder), run_folder(spark, "checks"), publish=False, mart=False)
     return checks.drop("published")
 
 
@@ -154,12 +151,33 @@ def validate_staging(spark: SparkSession, folder: str) -> DataFrame:
     return build_staging_checks(_staged(spark, folder))
 
 
-def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Full build; tables are published only when all 25 checks pass."""
-    checks, _ = run_build(spark, _feed(spark, folder), _rules(spark, folder), run_folder(spark, "warehouse"))
+def build_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Full build; tables are published only when all 25 checks pass.
+
+    ``root`` is the lasting folder of a warehouse: a later build or refresh
+    there replaces what readers see. Without it, each run has its own.
+    """
+    checks, _ = run_build(spark, _feed(spark, folder), _rules(spark, folder), root or run_folder(spark, "warehouse"))
     return checks
 
 
+def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Take the delivery into the warehouse at ``root`` and return its refreshed mart.
+
+    An empty root first gets a build of the feed, published whatever its
+    checks say. The refreshed tables are published together if all checks
+    pass; else readers keep the old ones.
+    """
+    root, rules = root or run_folder(spark, "warehouse"), _rules(spark, folder)
+    location = published_location(spark, root)
+    if location is None:
+        _, first = run_build(spark, _feed(spark, folder), rules, root, publish=False)
+        publish(spark, root, first.snapshot_id, first.location)
+        location = first.location
+    _, snap = run_refresh(spark, Snapshot.at(location), _updates(spark, folder), rules, root)
+    return mart_order(snap.read(spark, "mart"))
+
+
 def land_report_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the delivery into the landing, written as a new snapshot."""
     merged = newest_line_versions(_feed(spark, folder), _updates(spark, folder))
@@ -172,7 +190,7 @@ def refresh_fact(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "refresh")
     rules = _rules(spark, folder)
     first = first_fact_build(spark, _feed(spark, folder), rules, root)
-    _, snap = refresh_warehouse(spark, first, _updates(spark, folder), rules, root)
+    _, snap = run_refresh(spark, first, _updates(spark, folder), rules, root, publish=False, mart=False)
     return snap.read(spark, "fact")
 
 
@@ -467,7 +485,7 @@ def resolution_likelihood_model(spark, folder):
 
 def hotspot_clusters(spark, folder):
     """Spatial hotspots of offense positions, by weighted k-means."""
-    return models.hotspot_clusters(_latest(spark, folder))
+    return models.hotspot_clusters(_stored_latest(spark, folder, _rules(spark, folder)))
 
 
 def weekly_offense_forecast(spark, folder):

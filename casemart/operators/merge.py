@@ -8,16 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], source_keys: DataFrame | None = None) -> DataFrame:
     """Rows of ``source``, plus the rows of ``target`` whose key ``source`` lacks.
 
     A key present in ``source`` takes exactly its source rows (all of them, so
     fanned-out rows survive); other target rows are kept; nothing is deleted.
     Keys compare NULL-safely, so a NULL key part matches a NULL key part. The
     anti-join is an equi-join on the key, so Spark hashes or broadcasts it by
-    size; it never needs a Cartesian product.
+    size; it never needs a Cartesian product. ``source_keys`` may name a stored
+    table with the keys of ``source``, so that ``source`` is computed only once.
     """
-    source_keys = source.select(*keys).distinct()
+    source_keys = (source if source_keys is None else source_keys).select(*keys).distinct()
     cond = reduce(lambda a, b: a & b, [target[k].eqNullSafe(source_keys[k]) for k in keys])
     kept = target.join(source_keys, cond, "left_anti")
     return kept.unionByName(source)

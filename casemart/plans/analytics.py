@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casemart.functions.text import wall_clock_seconds
 from casemart.functions.calendar import (
     day_number,
     hour_key,
@@ -282,7 +283,7 @@ def approx_cases(latest: DataFrame, by: str) -> DataFrame:
 
 def report_lag_quantiles(latest: DataFrame, rules: DataFrame | CategoryRules) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of report lag in hours, per broad group."""
-    lag = F.timestamp_diff("SECOND", F.col("incident_datetime"), F.col("report_datetime")) / F.lit(3600.0)
+    lag = wall_clock_seconds("incident_datetime", "report_datetime") / F.lit(3600.0)
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     per = grouped(latest, rules).groupBy("broad_group").agg(offenses(), q.alias("q"))
     return per.select(

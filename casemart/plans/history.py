@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.text import wall_clock_seconds
 from casemart.operators.numbering import dense_number
 from casemart.schemas import OFFENSE_KEY
 
@@ -95,7 +96,7 @@ def resolution_transitions(staged: DataFrame) -> DataFrame:
         *OFFENSE_KEY,
         F.col("resolution").alias("from_resolution"),
         F.col("next_resolution").alias("to_resolution"),
-        F.timestamp_diff("SECOND", F.col("valid_from"), F.col("valid_to")).alias("seconds"),
+        wall_clock_seconds("valid_from", "valid_to").alias("seconds"),
     )
     # Whole seconds sum exactly, so the mean does not depend on summation order.
     per = steps.groupBy("from_resolution", "to_resolution").agg(

@@ -17,20 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.text import parse_local_timestamp
-from casemart.operators.checks import check_report
 from casemart.operators.dedup import top_one_per_key
 from casemart.operators.lookup import CategoryRules, prepare_rules
 from casemart.operators.merge import merge_upsert
 from casemart.plans.dimensions import dim_date, dim_geo, dim_offense, dim_resolution, dim_time, extend_resolutions
 from casemart.plans.fact import fact_offenses, mart_order, reporting_mart
 from casemart.plans.latest import latest_offenses
-from casemart.plans.quality import fact_checks, warehouse_checks
+from casemart.plans.quality import warehouse_checks
 from casemart.plans.staging import stage_incidents
 from casemart.schemas import FEED_COLUMNS, OFFENSE_KEY
 from casemart.sources.store import new_snapshot_id, publish, read_table, write_table
 
 DIMENSIONS = ("dim_date", "dim_time", "dim_geo", "dim_offense", "dim_resolution")
-TABLES = ("landing", "latest") + DIMENSIONS + ("fact", "mart", "checks")
+TABLES = ("landing", "staging", "latest") + DIMENSIONS + ("fact", "mart", "checks")
 
 
 @dataclass
@@ -92,7 +91,7 @@ def _build_layers(
     loaded_at: dt.datetime,
     previous_resolutions: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    staged = stage_incidents(landing, rules, loaded_at)
+    staged = snap.write(stage_incidents(landing, rules, loaded_at), "staging")
     latest = snap.write(latest_offenses(staged), "latest")
     dims = {
         "dim_date": snap.write(dim_date(spark), "dim_date"),
@@ -111,12 +110,15 @@ def build_warehouse(
     rules: DataFrame | CategoryRules,
     root: str,
     loaded_at: dt.datetime | None = None,
+    publish: bool = True,
+    mart: bool = True,
 ) -> tuple[DataFrame, Snapshot]:
     """Full build: every layer, all 25 checks, publication only if all pass.
 
     Returns the check rows with ``published`` and the written snapshot. When
     a check fails nothing is published and the previously published tables
-    stay as they were.
+    stay as they were. ``publish=False`` never publishes; ``mart=False`` leaves
+    out the extract, which no check reads.
     """
     book = prepare_rules(rules)
     instant = _instant(loaded_at)
@@ -124,15 +126,23 @@ def build_warehouse(
     landing = snap.write(feed.select(*FEED_COLUMNS), "landing")
     layers = _build_layers(spark, snap, landing, book, instant)
     fact = snap.write(fact_offenses(layers["latest"], layers["dim_offense"], layers["dim_resolution"]), "fact")
-    mart = reporting_mart(
-        fact, layers["dim_offense"], layers["dim_geo"], layers["dim_resolution"], layers["dim_date"], layers["dim_time"]
-    )
-    snap.write(mart_order(mart), "mart")
-    dims = {name: layers[name] for name in DIMENSIONS}
-    checks = snap.write(warehouse_checks(layers["staged"], layers["latest"], dims, fact), "checks")
+    if mart:
+        _write_mart(snap, layers, fact)
+    checks = snap.write(_all_checks(layers, fact), "checks")
+    if not publish:
+        return checks.withColumn("published", F.lit(False)), snap
     return _publish_if_passed(spark, root, snap, checks), snap
 
 
+def _write_mart(snap: Snapshot, layers: dict[str, DataFrame], fact: DataFrame) -> None:
+    joined = ("dim_offense", "dim_geo", "dim_resolution", "dim_date", "dim_time")
+    snap.write(mart_order(reporting_mart(fact, *(layers[name] for name in joined))), "mart")
+
+
+def _all_checks(layers: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
+    return warehouse_checks(layers["staged"], layers["latest"], {name: layers[name] for name in DIMENSIONS}, fact)
+
+
 def _publish_if_passed(spark: SparkSession, root: str, snap: Snapshot, checks: DataFrame) -> DataFrame:
     # The check table holds one row per check, so this aggregate is one row.
     failed = checks.agg(F.count_if(~F.col("passed")).alias("n")).first()["n"]
@@ -150,6 +160,8 @@ def refresh_warehouse(
     root: str,
     loaded_at: dt.datetime | None = None,
     publish: bool = True,
+    mart: bool = True,
+    merge_into: DataFrame | None = None,
 ) -> tuple[DataFrame, Snapshot]:
     """Incremental refresh from the full updated history, merged into the old fact.
 
@@ -159,8 +171,9 @@ def refresh_warehouse(
     their old values; new texts are numbered after them. The rebuilt fact is
     merged into the old one on case number and code: refreshed keys take
     their new rows, keys only in the old fact keep theirs, nothing is
-    deleted. The fact checks run before publication; with ``publish=False``
-    the caller decides what to do with the checked snapshot.
+    deleted. All 25 checks run before publication; with ``publish=False``
+    the caller decides what to do with the checked snapshot. ``merge_into``
+    replaces the old fact as the merge's target; ``mart=False`` leaves out the extract.
     """
     book = prepare_rules(rules)
     instant = _instant(loaded_at)
@@ -171,12 +184,11 @@ def refresh_warehouse(
         spark, snap, landing, book, instant, previous_resolutions=previous.read(spark, "dim_resolution")
     )
     rebuilt = fact_offenses(layers["latest"], layers["dim_offense"], layers["dim_resolution"])
-    fact = snap.write(merge_upsert(previous.read(spark, "fact"), rebuilt, list(OFFENSE_KEY)), "fact")
-    mart = reporting_mart(
-        fact, layers["dim_offense"], layers["dim_geo"], layers["dim_resolution"], layers["dim_date"], layers["dim_time"]
-    )
-    snap.write(mart_order(mart), "mart")
-    checks = snap.write(check_report(fact_checks(fact)), "checks")
+    target = previous.read(spark, "fact") if merge_into is None else merge_into
+    fact = snap.write(merge_upsert(target, rebuilt, list(OFFENSE_KEY), source_keys=layers["latest"]), "fact")
+    if mart:
+        _write_mart(snap, layers, fact)
+    checks = snap.write(_all_checks(layers, fact), "checks")
     if not publish:
         return checks, snap
     return _publish_if_passed(spark, root, snap, checks), snap

@@ -59,30 +59,22 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str = "row_id") -> DataFrame:
-    """Spread an under-split input over all task slots.
-
-    A feed stored as a few large files (or one Parquet row group) scans in
-    fewer tasks than the cluster can run, and every per-row step after the
-    scan (text cleanup, timestamp parsing) would run in those few tasks.
-    Such an input is hash-distributed on ``key`` (round-robin would first
-    sort every row to make retries repeatable); a feed already split into at
-    least as many partitions as there are task slots is left untouched, so
-    large feeds pay nothing.
+    """Deal rows out over all task slots, for a feed stored as a few large files.
+
+    It costs a shuffle of the whole feed, so readers do it only when asked.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, key)
-    return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The report feed with its 18 declared columns, taken by name."""
-    return spread(conform(spark.read.parquet(path), FEED_SCHEMA))
+def read_feed(spark: SparkSession, path: str, spread_rows: bool = False) -> DataFrame:
+    """The report feed with its 18 declared columns, taken by name; see ``spread`` for ``spread_rows``."""
+    feed = conform(spark.read.parquet(path), FEED_SCHEMA)
+    return spread(feed) if spread_rows else feed
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """A later delivery: the feed's columns plus ``delivered_at``."""
-    return spread(conform(spark.read.parquet(path), DELIVERY_SCHEMA))
+    return conform(spark.read.parquet(path), DELIVERY_SCHEMA)
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:

@@ -30,8 +30,8 @@ def new_snapshot_id() -> str:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's ``spark.checkpoint.dir``.
 
-    When the setting is absent and Spark runs in local mode, a fresh local
-    folder is created and set as the checkpoint folder. On a cluster the
+    When neither the setting nor a checkpoint folder exists and Spark runs in local mode, a fresh local
+    folder becomes the checkpoint folder. On a cluster the
     setting is required, because a machine-local folder is not shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -42,10 +42,8 @@ def work_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running warehouse jobs")
-    root = tempfile.mkdtemp(prefix="casemart-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="casemart-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -214,7 +214,9 @@ def refresh_fact_stream(
     incremental refresh from the previous version: the delivery is merged
     into the landing, touched keys are re-ranked against their full history,
     and the rebuilt fact is merged by case number and code with resolution
-    ids kept stable.
+    ids kept stable. The merge always goes into the first version, so a key that
+    one delivery brings and a later one corrects away leaves no trace. Each
+    version keeps its check rows; a failed check doesn't stop the stream.
     """
     book = prepare_rules(rules)
     versions = VersionedTable(spark, warehouse_root)
@@ -226,7 +228,9 @@ def refresh_fact_stream(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         previous = Snapshot.at(versions.location(before=version))
-        _, snap = refresh_warehouse(spark, previous, batch, book, warehouse_root, publish=False)
+        first = Snapshot.at(versions.location(before=1)).read(spark, "fact")
+        _, snap = refresh_warehouse(
+            spark, previous, batch, book, warehouse_root, publish=False, mart=False, merge_into=first)
         versions.publish_location(snap.location, version)
 
     writer = deliveries.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)

@@ -14,9 +14,7 @@ from casemart.session import get_session
 def spark():
     session = get_session(master="local[4]", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="casemart-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="casemart-tests-"))
     yield session
 
 

@@ -16,3 +16,16 @@ def test_job_result_is_written(spark, data_root):
     out = f"{run_folder(spark, 'test-cli')}/top_categories"
     assert main(["top_categories", f"{data_root}/sf0.001", "--output", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_failed_checks_end_with_status_one(spark, data_root, capsys):
+    assert main(["validate_staging", f"{data_root}/sf0.01"]) == 1
+    assert "failed: staging" in capsys.readouterr().out
+
+
+def test_second_refresh_opens_the_stored_warehouse(spark, data_root):
+    root = run_folder(spark, "test-cli-warehouse")
+    args = ["refresh_warehouse", f"{data_root}/sf0.001", "--root", root]
+    assert main([*args, "--output", f"{root}/first"]) == main([*args, "--output", f"{root}/second"]) == 0
+    first, second = (spark.read.parquet(f"{root}/{name}") for name in ("first", "second"))
+    assert first.count() > 0 and first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()

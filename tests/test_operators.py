@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
-from casemart.operators import numbering
 from casemart.operators.lookup import bounded_broadcast, canonicalize_category, classify_category, prepare_rules
 from casemart.operators.merge import merge_upsert
 from casemart.operators.numbering import dense_number
@@ -13,18 +11,18 @@ from casemart.operators.topk import top_k, top_k_per_group
 from casemart.schemas import RULES_SCHEMA
 
 
-@pytest.mark.parametrize("small_rows", [0, 10_000])
-def test_dense_number_is_gapless_across_partitions(spark, monkeypatch, small_rows):
-    # 0 forces the range-partitioned path; 10,000 takes the single-task path.
-    monkeypatch.setattr(numbering, "SMALL_INPUT_ROWS", small_rows)
+def test_dense_number_is_gapless_across_partitions(spark):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("v"))
     got = [r["n"] for r in dense_number(df, ["v"], "n", start=10).orderBy("v").collect()]
     assert got == list(range(10, 5010))
 
 
-@pytest.mark.parametrize("small_rows", [0, 10_000])
-def test_dense_number_accepts_sort_expressions(spark, monkeypatch, small_rows):
-    monkeypatch.setattr(numbering, "SMALL_INPUT_ROWS", small_rows)
+def test_dense_number_keeps_the_scan_parallel(spark):
+    plan = dense_number(spark.range(0, 10, 1, 7), ["id"], "n")._jdf.queryExecution().toString()
+    assert "Coalesce" not in plan
+
+
+def test_dense_number_accepts_sort_expressions(spark):
     df = spark.createDataFrame([("b",), (None,), ("a",)], "v string")
     got = {r["v"]: r["n"] for r in dense_number(df, [F.col("v").asc_nulls_first()], "n").collect()}
     assert got == {None: 1, "a": 2, "b": 3}

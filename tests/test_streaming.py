@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import pytest
 from compare import normalize
+from golden import golden_feed, golden_rows
 from pyspark.sql import functions as F
 
 from casemart import jobs
 from casemart.plans.latest import latest_offenses
 from casemart.plans.staging import stage_incidents
-from casemart.plans.warehouse import newest_line_versions
+from casemart.plans.warehouse import first_fact_build, newest_line_versions, refresh_warehouse
 from casemart.sources.feed import read_delivery, read_feed, table_path
 from casemart.sources.store import run_folder
 from casemart.streaming import jobs as streams
@@ -90,3 +91,22 @@ def test_refresh_fact_stream_equals_batch_refresh(spark, data_root):
     streamed = jobs.stream_refresh_fact(spark, folder)
     batch = jobs.refresh_fact(spark, folder)
     assert _rows(streamed) == _rows(batch)
+
+
+def test_refresh_stream_forgets_a_key_that_a_correction_removes(spark, rules):
+    """Made-up deliveries: a new line, then the same line under another case."""
+    line = dict(golden_rows()[0], row_id=901, incident_id=901, incident_number="99000001")
+    moved = dict(line, incident_number="99000002", data_loaded_at="2027/01/02 09:00:00 AM")
+    feed, run = golden_feed(spark), run_folder(spark, "test-stream-refresh")
+    root = f"{run}/batch"
+    first = first_fact_build(spark, feed, rules, root)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feed.schema)
+    for k, row in enumerate((line, moved)):
+        delivery = spark.createDataFrame([tuple(row[c] for c in feed.columns)], schema).withColumn("delivered_at", F.current_timestamp())
+        delivery.write.parquet(f"{run}/in/{k}")
+        streams.refresh_fact_stream(spark, feed, rules, f"{run}/in", "*.parquet", f"{run}/stream", f"{run}/cp").awaitTermination()
+    both = spark.read.parquet(f"{run}/in/0", f"{run}/in/1")
+    _, snap = refresh_warehouse(spark, first, both, rules, root)
+    streamed = _rows(streams.current_fact(spark, f"{run}/stream"))
+    assert streamed == _rows(snap.read(spark, "fact"))
+    assert "99000002" in str(streamed) and "99000001" not in str(streamed)

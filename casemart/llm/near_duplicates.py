@@ -141,6 +141,12 @@ def _likely(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return sized.select("one", "two", "one_minima", "two_minima").mapInArrow(agree, f"one {kind}, two {kind}")
 
 
+def _overlap(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    """Whether two sorted sets share ``least`` of their union or more."""
+    common = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
+    return common >= least * (len(a) + len(b) - common)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Pairs whose full sets overlap by ``least`` or more, as links."""
     kind = sets.schema["id"].dataType.simpleString()
@@ -149,32 +155,31 @@ def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                common = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
-                keep.append(common >= least * (len(a) + len(b) - common))
+                keep.append(_overlap(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)), least))
             yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(0)], ["node", "low"]).filter(pa.array(keep, pa.bool_()))
 
     both = pairs.join(sets.toDF("one", "one_set"), "one").join(sets.toDF("two", "two_set"), "two")
     return both.select("one", "two", "one_set", "two_set").mapInArrow(overlap, f"node {kind}, low {kind}")
 
 
-def _across_components(open: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Likely pairs between different components of a bucket, compared block by block.
+def _across_components(open: DataFrame, texts: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links between different components of a bucket, found block by block.
 
     ``open`` has bucket, id and part. Members outside a bucket's first component
     meet all its members; both sides are dealt into blocks of about
-    ``BLOCK_ROWS``, so a large bucket is many small tasks. Pairs that don't agree in enough
-    minima never become rows, and those that meet in several buckets become one
-    row, in the first band they share.
+    ``BLOCK_ROWS``, so a large bucket is many small tasks. Pairs never become
+    rows: full sets are compared where the blocks meet, only for pairs that agree in
+    enough minima, only in the first band they share, and only until a member
+    is linked to a component.
     """
     sizes = open.groupBy("bucket").agg(F.min("part").alias("main"), F.count(F.lit(1)).alias("n"))
     others = open.join(sizes, "bucket").groupBy("bucket").agg(
         F.first("main").alias("main"), F.ceil(F.first("n") / BLOCK_ROWS).alias("all_blocks"),
         F.ceil(F.sum((F.col("part") != F.col("main")).cast("int")) / BLOCK_ROWS).alias("blocks"))
-    rows = open.join(stored(others, "bucket_sizes"), "bucket").join(texts.select("id", "minima"), "id")
+    rows = open.join(stored(others, "bucket_sizes"), "bucket").join(texts.select("id", "minima"), "id").join(sets, "id")
     block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), (F.col(n) - 1).cast("int")))
-    columns = ["id", "part", "minima"]
+    columns = ["id", "part", "minima", "shingles"]
     outside = rows.where("part != main").select("bucket", block("blocks").alias("row"), every("all_blocks").alias("column"), F.lit(True).alias("outside"), *columns)
     inside = rows.select("bucket", every("blocks").alias("row"), block("all_blocks").alias("column"), F.lit(False).alias("outside"), *columns)
     keys = ["bucket", "row", "column"]
@@ -184,14 +189,19 @@ def _across_components(open: DataFrame, texts: DataFrame, least: float) -> DataF
         parts, minima = group.column("part").to_numpy(), _minima(group.column("minima"))
         outside = group.column("outside").to_numpy()
         band = (np.frombuffer(np.int64(group.column("bucket")[0].as_py()).tobytes(), np.uint64)[0] >> np.uint64(64 - BAND_BITS)).astype(int)
+        full = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles").combine_chunks()]
         all, one, two = np.flatnonzero(~outside), [], []
         for i in np.flatnonzero(outside).tolist():
             near = all[parts[all] < parts[i]]
             same = minima[near] == minima[i]
             shared = same.reshape(len(near), BANDS, ROWS).all(axis=2)
             fits = (same.mean(axis=1) >= least - MARGIN) & (shared.argmax(axis=1) == band)
-            two += near[fits].tolist()
-            one += [i] * int(fits.sum())
+            linked = set()
+            for k in near[fits].tolist():
+                if parts[k] not in linked and _overlap(full[i], full[k], least):
+                    linked.add(parts[k])
+                    one.append(i)
+                    two.append(k)
         ids = group.column("id").combine_chunks()
         return pa.table({"a": ids.take(pa.array(one, pa.int64())), "b": ids.take(pa.array(two, pa.int64()))})
 
@@ -248,13 +258,12 @@ def near_duplicates(docs: DataFrame, least: float = 0.75, id: str = "doc_id", te
             F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
         open = labelled.join(stored(pivots.select("bucket", "pivot"), "pivots"), "bucket")
         if turn < PIVOT_ROUNDS:
-            pairs = open.where("part != pivot.part").select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
+            pairs = open.where("part != pivot.part").select(
+                F.least("id", "pivot.id").alias("one"), F.greatest("id", "pivot.id").alias("two")).distinct()
+            found = _linked(stored(_likely(stored(pairs, "pairs"), texts, least), "likely_pairs"), sets, least)
         else:
-            pairs = _across_components(stored(open.select("bucket", "id", "part"), "open"), texts, least)
-        pairs = pairs.select(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("two"))
-        if turn < PIVOT_ROUNDS:
-            pairs = _likely(stored(pairs.distinct(), "pairs"), texts, least)
-        found = _linked(stored(pairs, "likely_pairs"), sets, least)
+            found = _across_components(stored(open.select("bucket", "id", "part"), "open"), texts, sets, least)
+            found = found.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low"))
         links = stored(found if links is None else links.union(found), "links")
         parts = connected_components(links)
     grouped = signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")

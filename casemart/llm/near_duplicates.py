@@ -172,10 +172,10 @@ def _across_components(open: DataFrame, texts: DataFrame, sets: DataFrame, least
     enough minima, only in the first band they share, and only until a member
     is linked to a component.
     """
-    sizes = open.groupBy("bucket").agg(F.min("part").alias("main"), F.count(F.lit(1)).alias("n"))
-    others = open.join(sizes, "bucket").groupBy("bucket").agg(
-        F.first("main").alias("main"), F.ceil(F.first("n") / BLOCK_ROWS).alias("all_blocks"),
-        F.ceil(F.sum((F.col("part") != F.col("main")).cast("int")) / BLOCK_ROWS).alias("blocks"))
+    sizes = open.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
+    others = sizes.groupBy("bucket").agg(
+        F.min("part").alias("main"), F.ceil(F.sum("n") / BLOCK_ROWS).alias("all_blocks"),
+        F.ceil((F.sum("n") - F.min_by("n", "part")) / BLOCK_ROWS).alias("blocks"))
     rows = open.join(stored(others, "bucket_sizes"), "bucket").join(texts.select("id", "minima"), "id").join(sets, "id")
     block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), (F.col(n) - 1).cast("int")))

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.text import wall_clock_seconds
-from casemart.operators.numbering import dense_number
 from casemart.schemas import OFFENSE_KEY
+from casemart.sources.store import work_root
 
 
-def _same_key(left: str, right: str) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(f"{left}{k}").eqNullSafe(F.col(f"{right}{k}")) for k in OFFENSE_KEY])
+def _same(state: str, columns: tuple[str, ...]) -> Column:
+    """Whether a row agrees with the struct ``state`` in ``columns``; false where there is none."""
+    equal = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"{state}.{c}")) for c in columns])
+    return F.col(state).isNotNull() & equal
 
 
 def resolution_states(staged: DataFrame) -> DataFrame:
@@ -24,52 +26,49 @@ def resolution_states(staged: DataFrame) -> DataFrame:
     the same resolution (NULL equal to NULL) form one state; returning to an
     earlier value starts a new state.
 
-    Computed as a distributed scan rather than one window per offense, so an
-    offense with a huge share of the reports is still split over many tasks:
-    every report gets its global position in (offense, time) order by range
-    partitioning; a report starts a state when the report just before it
-    belongs to another offense or has another resolution (an equi-join on
-    the unique position); starts are numbered in turn, and each start is
-    paired with the next one to get its end, length and successor. Returns
-    one row per state with ``resolution``, ``valid_from``, ``valid_to``,
-    ``next_resolution``, ``reports`` and ``is_current``.
+    Reports are range-partitioned once in (offense, time) order, so an offense
+    with a huge share of the reports is split over many tasks. Each partition
+    compares neighbours on its own. What it needs from the others is one row
+    for each partition: the last report before it, and the first state after it.
+    Those small tables have as many rows as there are partitions, so they are
+    broadcast. Returns one row per state with ``resolution``, ``valid_from``,
+    ``valid_to``, ``next_resolution``, ``reports`` and ``is_current``.
     """
     keys = list(OFFENSE_KEY)
-    order = [F.col(k).asc_nulls_first() for k in keys] + [
-        F.col("report_datetime").asc(),
-        F.col("incident_id").asc_nulls_first(),
-        F.col("resolution").asc_nulls_first(),
-    ]
-    rows = dense_number(staged.select(*keys, "report_datetime", "incident_id", "resolution"), order, "_pos")
-    before = rows.select(
-        (F.col("_pos") + 1).alias("_pos"), *[F.col(k).alias(f"_p_{k}") for k in keys],
-        F.col("resolution").alias("_p_resolution"), F.lit(True).alias("_has_prev"),
+    columns = [*keys, "report_datetime", "incident_id", "resolution"]
+    order = [F.col(c).asc_nulls_first() for c in columns]
+    parts, inside = Window.orderBy("_part"), Window.partitionBy("_part")
+    work_root(staged.sparkSession)
+    rows = staged.select(*columns).repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+
+    report = F.struct(*columns)
+    before = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.max(report).alias("_last")).select(
+        "_part",
+        F.lag("_last").over(parts).alias("_edge"),
+        (F.sum("_rows").over(parts) - F.col("_rows")).alias("_offset"),
+        (F.sum("_rows").over(parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) + 1).alias("_end"),
     )
-    flagged = rows.join(before, "_pos", "left")
-    starts_here = (
-        F.col("_has_prev").isNull()
-        | ~_same_key("", "_p_")
-        | ~F.col("resolution").eqNullSafe(F.col("_p_resolution"))
-    )
-    starts = flagged.where(starts_here).select(*keys, "_pos", F.col("report_datetime").alias("valid_from"), "resolution")
-    numbered = dense_number(starts, ["_pos"], "_state")
-    following = numbered.select(
-        (F.col("_state") - 1).alias("_state"), *[F.col(k).alias(f"_n_{k}") for k in keys],
-        F.col("_pos").alias("_n_pos"), F.col("valid_from").alias("_n_from"), F.col("resolution").alias("_n_resolution"),
-    )
-    # One scalar: the position after the last report.
-    end = rows.agg(F.coalesce(F.max("_pos"), F.lit(0)).alias("n")).first()["n"] + 1
-    paired = numbered.join(following, "_state", "left")
-    same = F.coalesce(_same_key("", "_n_"), F.lit(False))
+    placed = rows.join(F.broadcast(before), "_part").withColumns({
+        "_pos": F.col("_offset") + F.row_number().over(inside.orderBy(*order)),
+        "_previous": F.coalesce(F.lag(report).over(inside.orderBy(*order)), "_edge"),
+    })
+    starts = placed.where(~_same("_previous", (*OFFENSE_KEY, "resolution"))).select(
+        "_part", "_pos", "_end", *keys, F.col("report_datetime").alias("valid_from"), "resolution").checkpoint()
+
+    state = F.struct("_pos", *keys, "valid_from", "resolution")
+    after = starts.groupBy("_part").agg(F.min(state).alias("_first")).select(
+        "_part", F.lead("_first").over(parts).alias("_edge"))
+    paired = starts.join(F.broadcast(after), "_part").withColumn(
+        "_next", F.coalesce(F.lead(state).over(inside.orderBy("_pos")), "_edge"))
+    goes_on = _same("_next", OFFENSE_KEY)
     return paired.select(
         *keys,
-        F.col("_state").alias("state"),
         "resolution",
         "valid_from",
-        F.when(same, F.col("_n_from")).alias("valid_to"),
-        F.when(same, F.col("_n_resolution")).alias("next_resolution"),
-        (F.coalesce(F.col("_n_pos"), F.lit(end)) - F.col("_pos")).alias("reports"),
-        (~same).alias("is_current"),
+        F.when(goes_on, F.col("_next.valid_from")).alias("valid_to"),
+        F.when(goes_on, F.col("_next.resolution")).alias("next_resolution"),
+        (F.coalesce("_next._pos", "_end") - F.col("_pos")).alias("reports"),
+        (~goes_on).alias("is_current"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart.operators.lookup import CategoryRules, prepare_rules
 from casemart.plans import analytics, models, profiling
 from casemart.plans.changes import change_batch as build_change_batch
+from casemart.plans.changes import offense_changes
 from casemart.plans.dimensions import dim_geo as build_dim_geo
 from casemart.plans.dimensions import dim_offense as build_dim_offense
 from casemart.plans.dimensions import dim_resolution as build_dim_resolution
@@ -20,6 +21,7 @@ from casemart.plans.fact import fact_offenses as build_fact
 from casemart.plans.fact import mart_order
 from casemart.plans.fact import reporting_mart as build_mart
 from casemart.plans.history import offense_resolution_history as build_history
+from casemart.plans.history import resolution_cohorts as build_cohorts
 from casemart.plans.history import resolution_transitions as build_transitions
 from casemart.plans.latest import dedup_tiebreak_counts as build_tiebreaks
 from casemart.plans.latest import latest_offenses as build_latest
@@ -461,6 +463,42 @@ def offense_resolution_history(spark, folder):
     return spark.read.parquet(path)
 
 
+def _stored_history(spark: SparkSession, folder: str, rules: CategoryRules) -> tuple[DataFrame, DataFrame]:
+    """Staging and latest offenses over the feed with the delivery taken in, each written once."""
+    run = run_folder(spark, "merged")
+    landing = newest_line_versions(_feed(spark, folder), _updates(spark, folder))
+    staged = spark.read.parquet(write_table(build_staging(landing, rules), f"{run}/staging"))
+    return staged, spark.read.parquet(write_table(build_latest(staged), f"{run}/latest"))
+
+
+def resolution_cohorts(spark, folder):
+    """Share of offenses finalized within 30, 90 and 365 days, per quarter and broad group."""
+    rules = _rules(spark, folder)
+    return build_cohorts(*_stored_history(spark, folder, rules), rules)
+
+
+def offense_change_feed(spark, folder):
+    """What the delivery changes in the latest offenses, stored with the full new rows."""
+    rules = _rules(spark, folder)
+    _, after = _stored_history(spark, folder, rules)
+    changes = write_table(offense_changes(_latest(spark, folder), after), f"{run_folder(spark, 'changes')}/offense_changes")
+    return spark.read.parquet(changes).drop("row")
+
+
+def feed_profile(spark, folder):
+    """Gaps, values and grain of each column of the raw feed."""
+    return profiling.feed_profile(_feed(spark, folder))
+
+
+def co_occurring_categories(spark, folder):
+    """Pairs of categories in one case, with their lift over chance."""
+    return analytics.co_occurring_categories(_stored_latest(spark, folder, _rules(spark, folder)))
+
+
+def weekly_spike_scores(spark, folder):
+    """Weekly offenses per neighborhood and broad group against the year before."""
+    return analytics.weekly_spike_scores(_latest(spark, folder), _rules(spark, folder))
+
 
 def resolution_transitions(spark, folder):
     """Moves between resolution states over the merged history of reports and deliveries."""

@@ -9,6 +9,8 @@ bounded by the grouping domain (groups, districts, hours), not by the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from casemart.plans.dimensions import dim_time
 
 # Relative standard deviation of approximate distinct counts (HyperLogLog++).
 APPROX_RSD = 0.01
+# The first week with a full year of feed before it.
+FIRST_SCORED_WEEK = dt.date(2019, 1, 5)
 # Accuracy of approximate percentiles: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
@@ -305,3 +309,52 @@ def coverage_summary(latest: DataFrame, offenses_dim: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("fact_rows"), F.min(d).alias("first_incident_date"), F.max(d).alias("last_incident_date")
     )
 
+
+def co_occurring_categories(latest: DataFrame) -> DataFrame:
+    """How often two categories occur in one case, against what chance would give.
+
+    One row per pair that some case holds, the lesser text first. ``lift`` is
+    the share of cases with both over the product of the single shares: above
+    1 the categories attract each other. Cases are first counted by their
+    whole set of categories, so pairs are formed once per distinct set and
+    not once per case.
+    """
+    held = latest.groupBy("incident_number").agg(F.array_sort(F.collect_set("incident_category")).alias("held"))
+    sets = held.groupBy("held").agg(F.count(F.lit(1)).alias("n"))
+    single = sets.select(F.explode("held").alias("category"), "n").groupBy("category").agg(F.sum("n").alias("cases"))
+    later = lambda a, i: F.transform(F.slice("held", i + 2, F.size("held")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = sets.select(F.explode(F.flatten(F.transform("held", later))).alias("pair"), "n")
+    both = pairs.groupBy(F.col("pair.a").alias("category_a"), F.col("pair.b").alias("category_b")).agg(F.sum("n").alias("cases_both"))
+    every_case = sets.agg(F.sum("n")).scalar()
+    joined = both.join(single.toDF("category_a", "cases_a"), "category_a").join(single.toDF("category_b", "cases_b"), "category_b")
+    lift = F.col("cases_both").cast("double") * every_case / (F.col("cases_a").cast("double") * F.col("cases_b"))
+    return joined.select("category_a", "category_b", "cases_both", "cases_a", "cases_b", lift.alias("lift"))
+
+
+def weekly_spike_scores(
+    latest: DataFrame,
+    rules: DataFrame | CategoryRules,
+    first_week: dt.date = FIRST_SCORED_WEEK,
+    history: int = 52,
+) -> DataFrame:
+    """Weekly offenses per neighborhood and broad group, scored against the weeks before.
+
+    ``expected`` is the mean of the ``history`` weeks before, and ``z_score``
+    the distance from it in population standard deviations; weeks without
+    offenses count as 0 there. The score is NULL when all those weeks are
+    equal. Sums of whole numbers keep both exact.
+    """
+    weekly = classify_category(latest, rules, "incident_category", rank_col=None).groupBy(
+        "neighborhood", "broad_group", week_ending("incident_datetime").alias("week_ending")).agg(offenses())
+    week = (F.datediff("week_ending", F.lit(first_week)) / 7).cast("int")
+    before = Window.partitionBy("neighborhood", "broad_group").orderBy("_week").rangeBetween(-history, -1)
+    past = weekly.withColumn("_week", week).withColumns({
+        "_sum": F.coalesce(F.sum("offenses").over(before), F.lit(0)),
+        "_squares": F.coalesce(F.sum(F.col("offenses") * F.col("offenses")).over(before), F.lit(0)),
+    })
+    spread = F.lit(history) * F.col("_squares") - F.col("_sum") * F.col("_sum")
+    return past.where(F.col("week_ending") >= F.lit(first_week)).select(
+        "neighborhood", "broad_group", "week_ending", "offenses",
+        (F.col("_sum") / history).alias("expected"),
+        F.when(spread > 0, (history * F.col("offenses") - F.col("_sum")) / F.sqrt(spread)).alias("z_score"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from casemart.rules import (
     CHANGE_BATCH_CODE,
     CHANGE_BATCH_FIRST_ROW_ID,
 )
-from casemart.schemas import FEED_COLUMNS
+from casemart.schemas import FEED_COLUMNS, LATEST_COLUMNS, OFFENSE_KEY
 
 
 def change_batch(
@@ -56,3 +57,27 @@ def change_batch(
         }
     ).select(*FEED_COLUMNS)
     return base.unionByName(clones)
+
+
+def offense_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Offenses that differ between two states of the latest-offense table.
+
+    ``change`` is ``new``, ``removed`` or ``changed``; ``changed_columns``
+    names what differs in a changed offense, the load instant aside. The
+    columns of ``after`` follow in the struct ``row``, NULL for removed
+    offenses, so that a reader can take over the new state.
+    """
+    compared = [c for c in LATEST_COLUMNS if c not in (*OFFENSE_KEY, "_loaded_at")]
+    old = before.select(F.struct(*LATEST_COLUMNS).alias("old"))
+    new = after.select(F.struct(*LATEST_COLUMNS).alias("row"))
+    key = reduce(lambda a, b: a & b, [F.col(f"old.{c}").eqNullSafe(F.col(f"row.{c}")) for c in OFFENSE_KEY])
+    differs = F.concat_ws(",", *[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"row.{c}")), F.lit(c)) for c in compared])
+    change = F.when(F.col("old").isNull(), "new").when(F.col("row").isNull(), "removed").when(differs != "", "changed")
+    return old.join(new, key, "full").withColumn("change", change).where("change IS NOT NULL").select(
+        *[F.coalesce(f"row.{c}", f"old.{c}").alias(c) for c in OFFENSE_KEY],
+        "change",
+        F.when(F.col("change") == "changed", differs).alias("changed_columns"),
+        F.col("old.resolution").alias("old_resolution"),
+        F.col("row.resolution").alias("new_resolution"),
+        "row",
+    )

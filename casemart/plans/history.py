@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.functions.status import is_finalized
 from casemart.functions.text import wall_clock_seconds
+from casemart.operators.lookup import CategoryRules, classify_category
 from casemart.schemas import OFFENSE_KEY
 from casemart.sources.store import work_root
 
@@ -107,3 +109,27 @@ def resolution_transitions(staged: DataFrame) -> DataFrame:
         "from_resolution", "to_resolution", "transitions", "offenses",
         (F.col("_seconds").cast("double") / (F.col("transitions") * 3600).cast("double")).alias("avg_hours"),
     )
+
+
+def resolution_cohorts(staged: DataFrame, latest: DataFrame, rules: DataFrame | CategoryRules, days: tuple[int, ...] = (30, 90, 365)) -> DataFrame:
+    """How fast offenses are finalized, per quarter of their first report and broad group.
+
+    An offense opens with its first report and is resolved by its first report
+    with a finalized resolution. ``pct_<n>d`` is the share resolved within n
+    days; it is NULL while the quarter's last offenses haven't been watched
+    for that long. The group is that of the offense's latest row.
+    """
+    spans = staged.groupBy(*OFFENSE_KEY).agg(
+        F.min("report_datetime").alias("opened"),
+        F.min(F.when(is_finalized("resolution") == 1, F.col("report_datetime"))).alias("resolved"))
+    groups = classify_category(latest.select(*OFFENSE_KEY, "incident_category"), rules, "incident_category", rank_col=None).select(
+        *[F.col(c).alias(f"_{c}") for c in OFFENSE_KEY], "broad_group")
+    key = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in OFFENSE_KEY])
+    within = lambda n: F.count_if(F.col("resolved") <= F.col("opened") + F.make_dt_interval(F.lit(n)))
+    cohorts = spans.join(groups, key).groupBy(F.trunc("opened", "quarter").alias("quarter_start"), "broad_group").agg(
+        F.count(F.lit(1)).alias("offenses"), *[within(n).alias(f"_{n}") for n in days])
+    watched = staged.agg(F.max("report_datetime")).scalar()
+    closed = lambda n: F.date_add(F.add_months("quarter_start", 3), n).cast("timestamp_ntz") <= watched
+    return cohorts.select(
+        "quarter_start", "broad_group", "offenses",
+        *[F.when(closed(n), F.col(f"_{n}") * F.lit(100.0) / F.col("offenses")).alias(f"pct_{n}d") for n in days])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.status import is_accepted_resolution
-from casemart.functions.text import parse_local_timestamp
+from casemart.functions.text import parse_local_timestamp, strip_blanks
 from casemart.operators.lookup import CategoryRules, canonicalize_category, classify_category
 from casemart.schemas import FACT_KEY_COLUMNS, FEED_COLUMNS, STAGING_COLUMNS
 
@@ -190,3 +190,32 @@ def report_type_mix(feed: DataFrame) -> DataFrame:
         online.alias("online_reports"),
         F.try_divide(online.cast("double") * 100.0, n.cast("double")).alias("online_pct"),
     )
+
+
+def feed_profile(feed: DataFrame) -> DataFrame:
+    """Each feed column's gaps and values, and whether it belongs to the case, the report or the code.
+
+    ``varying_cases`` counts the cases whose rows disagree in a column, NULL
+    being a value too; likewise for reports and codes. A column that never
+    varies within a case belongs to the case. Values are counted over rows of
+    (column, value), and disagreement shows in a key's least and greatest
+    value, so no key's rows are gathered.
+    """
+    texts = {f.name for f in feed.schema.fields if f.dataType.typeName() == "string"}
+    cells = feed.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.lit(c in texts).alias("is_text"))
+        for c in FEED_COLUMNS])).alias("cell")).select("cell.*")
+    values = cells.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("value").isNotNull()
+    profile = values.groupBy("column_name").agg(
+        F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.col("is_text") & (strip_blanks("value") == ""), F.col("n")).otherwise(0)).alias("blanks"),
+        F.count("value").alias("distinct_values"),
+        F.coalesce(F.max(F.when(known, F.col("n"))), F.lit(0)).alias("most_common_rows"))
+    for key, name in (("incident_number", "varying_cases"), ("incident_id", "varying_reports"), ("incident_code", "varying_codes")):
+        varies = lambda c: (F.min(c) < F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))
+        others = [c for c in FEED_COLUMNS if c != key]
+        flags = feed.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.coalesce(varies(c), F.lit(False)).alias(f"_{c}") for c in others])
+        counts = flags.agg(*[F.count_if(f"_{c}").alias(c) for c in others]).withColumn(key, F.lit(0).cast("long"))
+        profile = profile.join(counts.unpivot([], list(FEED_COLUMNS), "column_name", name), "column_name")
+    return profile

@@ -66,6 +66,11 @@ CASES = {
     "offense_resolution_history": (jobs.offense_resolution_history, sql.OFFENSE_RESOLUTION_HISTORY),
     "resolution_transitions": (jobs.resolution_transitions, sql.RESOLUTION_TRANSITIONS),
     "report_type_mix": (jobs.report_type_mix, sql.REPORT_TYPE_MIX),
+    "feed_profile": (jobs.feed_profile, sql.FEED_PROFILE),
+    "co_occurring_categories": (jobs.co_occurring_categories, sql.CO_OCCURRING_CATEGORIES),
+    "weekly_spike_scores": (jobs.weekly_spike_scores, sql.WEEKLY_SPIKE_SCORES),
+    "resolution_cohorts": (jobs.resolution_cohorts, sql.RESOLUTION_COHORTS),
+    "offense_change_feed": (jobs.offense_change_feed, sql.OFFENSE_CHANGE_FEED),
 }
 
 

@@ -36,16 +36,20 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]; default: from spark-submit")
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder for written tables")
     parser.add_argument("--root", default=None, help="lasting folder of the warehouse to build or refresh")
+    parser.add_argument("--feed-csv", default=None, help="published CSV files to build from")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--output", default=None, help="write the result as Parquet to this new path")
     args = parser.parse_args(argv)
 
     job = catalog[args.job]
-    if args.root and "root" not in inspect.signature(job).parameters:
+    takes = inspect.signature(job).parameters
+    if args.root and "root" not in takes:
         parser.error(f"{args.job} has no lasting folder")
+    if bool(args.feed_csv) != ("feed_csv" in takes):
+        parser.error(f"{args.job} {'needs' if 'feed_csv' in takes else 'does not take'} --feed-csv")
     shared = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = get_session(app=f"casemart-{args.job}", master=args.master, extra=shared)
-    result = job(spark, args.folder, **({"root": args.root} if args.root else {}))
+    result = job(spark, args.folder, **{k: v for k, v in (("root", args.root), ("feed_csv", args.feed_csv)) if v})
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show:

@@ -33,7 +33,7 @@ from casemart.plans.warehouse import build_warehouse as run_build
 from casemart.plans.warehouse import refresh_warehouse as run_refresh
 from casemart.schemas import FEED_SCHEMA, MART_SCHEMA
 from casemart.sources.csv import read_csv_typed, write_csv
-from casemart.sources.feed import read_delivery, read_feed, read_rules, table_path
+from casemart.sources.feed import read_delivery, read_feed, read_feed_csv, read_rules, table_path
 from casemart.sources.store import publish, published_location, run_folder, write_table
 from casemart.streaming import jobs as streams
 from casemart.streaming.versions import VersionedTable
@@ -163,6 +163,20 @@ def build_warehouse(spark: SparkSession, folder: str, root: str | None = None) -
     return checks
 
 
+def build_from_csv(
+    spark: SparkSession, folder: str, feed_csv: str, root: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Full build from the feed's published CSV files at ``feed_csv``; returns the fact.
+
+    ``folder`` holds the category rules. See ``build_warehouse`` for ``root``
+    and for what readers get, and ``read_feed_csv`` for ``line_breaks`` and
+    what the files may look like.
+    """
+    feed = read_feed_csv(spark, feed_csv, line_breaks)
+    _, snap = run_build(spark, feed, _rules(spark, folder), root or run_folder(spark, "warehouse"))
+    return snap.read(spark, "fact")
+
+
 def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Take the delivery into the warehouse at ``root`` and return its refreshed mart.
 

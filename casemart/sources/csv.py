@@ -40,14 +40,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str | list[str], line_breaks: bool = True) -> DataFrame:
     """Read headed CSV with every column as text, named by the header.
 
     Files are read whole (``multiLine``), which keeps quoted line breaks inside
-    their value. ``_file`` and ``_pos`` record each row's file name and its
-    position in reading order, so callers can restore file order.
+    their value. Pass ``line_breaks=False`` for files without such breaks, so
+    that many tasks share a large file. ``_file`` and ``_pos`` record each
+    row's file name and its position in reading order, so callers can restore
+    file order. All files must have one header.
     """
-    df = spark.read.options(**_READ_OPTIONS).csv(path)
+    df = spark.read.options(**_READ_OPTIONS | {"multiLine": line_breaks}).csv(path)
     return df.withColumn("_file", F.col("_metadata.file_name")).withColumn(
         "_pos", F.monotonically_increasing_id()
     )
@@ -64,10 +66,11 @@ def cast_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, in_file_order: bool = False) -> DataFrame:
     """Read headed CSV back to typed columns, optionally in file order.
 
-    Each file is read whole by one task in its own order, so sorting by file
-    name and then by reading position restores the written order.
+    Each file is read whole by one task in its own order, so sorting by the
+    number in a part file's name and then by reading position restores the
+    written order. Names don't sort so: beyond 99,999 the numbers get longer.
     """
     text = read_csv_text(spark, path)
     if in_file_order:
-        text = text.orderBy("_file", "_pos")
+        text = text.orderBy(F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("long"), "_file", "_pos")
     return cast_by_name(text, schema)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casemart.schemas import DELIVERY_SCHEMA, FEED_SCHEMA, RULES_SCHEMA
+from casemart.sources.csv import read_csv_text
 
 
 def table_path(folder: str, name: str) -> str:
@@ -40,22 +42,34 @@ def header_to_column(header: str) -> str:
     return CSV_HEADER_ALIASES.get(name, name)
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files under ``path``, those with the same header line together."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("pos"))
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "pos").alias("header"))
+    # Spark reports paths in their encoded form, but opens them by the plain one.
+    return [[unquote(file) for file in row["files"]] for row in first.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).collect()]
+
+
+def read_feed_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """The feed from headed CSV files as published (headers such as ``Incident ID``).
 
     Every column is read as text, so codes and case numbers keep leading
     zeros; headers are mapped to column names, extra columns are ignored, and
     values are cast to the declared types by name. ``path`` may be a file, a
-    folder or a glob. Files are read whole so quoted line breaks stay inside
-    their value.
+    folder or a glob. Files may order their columns differently; a file that
+    lacks a declared column is an error. Files are read whole so quoted line
+    breaks stay inside their value; ``line_breaks=False`` splits large files.
     """
-    from casemart.sources.csv import read_csv_text
-
-    text = read_csv_text(spark, path)
-    renamed = text.select(
-        *[F.col(f"`{c}`").alias(header_to_column(c)) for c in text.columns if not c.startswith("_")]
-    )
-    return conform(renamed, FEED_SCHEMA)
+    feed = None
+    for files in _files_by_header(spark, path):
+        text = read_csv_text(spark, files, line_breaks).drop("_file", "_pos")
+        part = conform(text.toDF(*map(header_to_column, text.columns)), FEED_SCHEMA)
+        feed = part if feed is None else feed.unionByName(part)
+    if feed is None:
+        raise ValueError(f"no headed CSV file in {path}")
+    return feed
 
 
 def spread(df: DataFrame, key: str = "row_id") -> DataFrame:

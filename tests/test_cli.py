@@ -29,3 +29,14 @@ def test_second_refresh_opens_the_stored_warehouse(spark, data_root):
     assert main([*args, "--output", f"{root}/first"]) == main([*args, "--output", f"{root}/second"]) == 0
     first, second = (spark.read.parquet(f"{root}/{name}") for name in ("first", "second"))
     assert first.count() > 0 and first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+
+
+def test_build_from_csv_equals_the_build_from_parquet(spark, data_root):
+    from casemart import jobs
+    from casemart.sources.csv import write_csv
+
+    folder, run = f"{data_root}/sf0.001", run_folder(spark, "test-cli-csv")
+    write_csv(jobs.land_reports(spark, folder).repartition(3), f"{run}/feed")
+    assert main(["build_from_csv", folder, "--feed-csv", f"{run}/feed", "--output", f"{run}/fact"]) == 0
+    got, want = (df.drop("_loaded_at") for df in (spark.read.parquet(f"{run}/fact"), jobs.fact_offenses(spark, folder)))
+    assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -60,3 +60,21 @@ def test_published_csv_headers_map_to_feed_columns(spark, tmp_path):
     assert row["incident_category"] == "  Larceny, Theft " and row["incident_subcategory"] is None
     assert row["incident_description"] == "line\nbreak" and row["report_type"] == "Initial"
     assert row["latitude"] == 37.7749 and row["report_datetime"] == "2023/06/14 10:00:00 AM"
+
+
+def test_feed_files_may_order_their_columns_differently(spark):
+    import pytest
+
+    from casemart.sources.feed import read_feed_csv
+
+    # A made-up line for the test, with every text in every text column.
+    rows = [(i, t, t, i, t, t, None, t, t, t, t, t, t, t, t, 37.5, -122.5, t) for i, t in enumerate(AWKWARD)]
+    df = spark.createDataFrame(rows, FEED_SCHEMA)
+    path = f"{run_folder(spark, 'test-csv-layouts')}/feed files"
+    write_csv(df.where("row_id < 7"), f"{path}/a")
+    write_csv(df.where("row_id >= 7").select(*reversed(df.columns)).selectExpr("1 AS other", "*"), f"{path}/b")
+    got = read_feed_csv(spark, f"{path}/*")
+    assert normalize([tuple(r) for r in got.collect()], 17) == normalize(rows, 17)
+    write_csv(df.drop("resolution"), f"{path}/c")
+    with pytest.raises(ValueError, match="resolution"):
+        read_feed_csv(spark, f"{path}/*")

@@ -188,6 +188,40 @@ def test_word_scores(docs):
         assert found["base_score"] == pytest.approx(base) and found["score"] < 0
 
 
+def test_text_scores_use_every_context(spark):
+    import math
+    from collections import Counter, defaultdict
+
+    # Made-up letters, so that there are far more contexts than any small table holds.
+    own = random.Random(3)
+    texts = ["".join(own.choice("abcdefghijklmnop é") for _ in range(n)) for n in (90_000, 40_000, 3000, 40, 0)]
+    texts += [texts[0][70_000:72_000], "zebra"]
+    seen = defaultdict(Counter)
+
+    def places(text):
+        data = bytes(5) + text.encode() + b"\0"
+        return [(data[k - 5 : k], data[k]) for k in range(5, len(data))]
+
+    for text in texts[:2]:
+        for context, symbol in places(text):
+            for k in range(6):
+                seen[context[k:]][symbol] += 1
+
+    def share_of(context):
+        shorter = share_of(context[1:]) if context else lambda s: 1 / 256
+        counts = seen.get(context)
+        if not counts:
+            return shorter
+        all = sum(counts.values()) + len(counts)
+        left = 1 - sum(map(shorter, counts))
+        return lambda s: counts[s] / all if s in counts else len(counts) / all * shorter(s) / left
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") < 2).collect()}
+    for i in range(2, len(texts)):
+        assert got[i] == pytest.approx(sum(math.log10(share_of(c)(s)) for c, s in places(texts[i])), rel=1e-5)
+
+
 def test_classifiers_on_held_out_documents(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")

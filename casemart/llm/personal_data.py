@@ -5,8 +5,8 @@ their usual forms. A linear-chain conditional random field over the shapes of
 words adds forms that no pattern fits, such as phone numbers without a
 country code. It is trained from a small labelled table when a job starts and
 decoded with Viterbi's algorithm for all stretches of a block at once.
-A stretch is a run of words that hold a digit, an at sign or a bracket, with
-two words on either side; other words can't be personal data here.
+A stretch is a run of words that hold a digit, an at sign or its spelling
+``(at)`` or ``[at]``, with two words on either side; other words can't be personal data here.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from casemart.llm.pii_examples import EXAMPLES
-from casemart.llm.text import Block, map_blocks
+from casemart.llm.text import LOWER, Block, map_blocks
 
 KINDS = ("email", "ip", "card", "phone")
 MARKS = np.zeros(256, bool)
@@ -34,7 +34,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NETWORK = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MARKED = re.compile(r"[0-9@]")
+_MARKED = re.compile(r"[0-9@]|\(at\)|\[at\]", re.I)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -85,7 +85,7 @@ def word_shape(word: str) -> tuple[int, ...]:
     core = word.rstrip(".,;:!?")
     digits = sum("0" <= c <= "9" for c in core)
     letters = sum(c.isalpha() for c in core)
-    at = "@" in core[1:] or core.lower() in ("(at)", "[at]") or "[at]" in core or "(at)" in core
+    at = "@" in core[1:] or "[at]" in core.lower() or "(at)" in core.lower()
     return (
         digits if digits < 5 else 5 + (digits > 6) + (digits > 8) + (digits > 11) + (digits > 19),
         min(letters, 1) + (letters > 1 and digits > 0), min(core.count("."), 3), min(core.count("-"), 3),
@@ -182,10 +182,10 @@ class ShapeTagger:
 
 
 def _stretches(text: str) -> list[list[re.Match]]:
-    """Words around digits and at signs, two further on each side; stretches that meet are one."""
+    """Words around digits and at signs, spelt out or not, two further on each side; stretches that meet are one."""
     found, own, recent, after = [], [], [], 0
     for word in _WORD.finditer(text):
-        if _MARKED.search(word[0]) or word[0].lower() in ("(at)", "[at]") or "[at]" in word[0]:
+        if _MARKED.search(word[0]):
             own += [*recent, word]
             recent, after = [], 2
         elif after:
@@ -233,9 +233,20 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
 
 
+def _marks(data: np.ndarray) -> np.ndarray:
+    """Digits, at signs, and where ``(at)`` or ``[at]`` begins."""
+    marks = MARKS[data]
+    for sign in (b"(at)", b"[at]"):
+        at = np.flatnonzero(data[:-3] == sign[0])
+        for k in range(1, 4):
+            at = at[LOWER[data[at + k]] == sign[k]]
+        marks[at] = True
+    return marks
+
+
 def _search(tagger: ShapeTagger, block: Block) -> tuple[np.ndarray, list[str], list[list], list[list]]:
-    """Texts with a digit or an at sign, and their spans; no other text has any."""
-    marked = np.flatnonzero(block.per_document(MARKS[block.data]) > 0)
+    """Texts with a digit or an at sign, spelt out or not, and their spans; no other text has any."""
+    marked = np.flatnonzero(block.per_document(_marks(block.data)) > 0)
     texts = [block.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(block.starts[marked], block.ends[marked], strict=True)]
     base = [pattern_spans(t) for t in texts]
     return marked, texts, base, tagged_spans(tagger, texts, base)

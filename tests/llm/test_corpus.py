@@ -155,6 +155,15 @@ def test_personal_data(spark):
     assert redacted[4] is None and redacted[7] == texts[7]
 
 
+def test_addresses_with_the_at_sign_spelt_out(spark):
+    # Made-up addresses in domains reserved for documentation; no text has a digit or an at sign.
+    texts = ["contact sales (at) example.net for prices", "send it to kim.lee[at]example.org please", "send it to kim.lee(AT)example.org please",
+             "look (at) this [at] once", "(at"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    redacted = {r["doc_id"]: r["text"] for r in redact_personal_data(docs).collect()}
+    assert redacted == {0: "contact <email> for prices", 1: "send it to <email> please", 2: "send it to <email> please", 3: texts[3], 4: texts[4]}
+
+
 def test_repeated_text_keeps_the_first(spark):
     shared = "the same long sentence stands in several texts here."
     texts = [f"First of all. {shared} Then more.", f"{shared.upper()}\n\nnew words", None, "", f"é {shared}"]

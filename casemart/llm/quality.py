@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs follow the data of each language and source.
 
 Fixed cutoffs fit one kind of text. Here a quantile sketch of every measure
-is kept for each pair of language and source, merged from all tasks, and a
-document is an outlier if it lies far outside the middle half of its own
-group. Two absolute rules come first: too few words, or mostly repetition.
+is kept for each pair of language and source, each language and all documents,
+merged from all tasks, and a document is an outlier if it lies far outside the
+middle half of its group: the narrowest one with enough documents to tell what
+is usual. In a group of a few, bad documents would set their own cutoff. Two absolute rules come first: too few words, or mostly repetition.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 _ASCII_MARKS = np.zeros(256, bool)
 _ASCII_MARKS[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 REPEAT_WINDOW = 8
+#: Groups with fewer documents that pass the absolute rules are judged by the next wider group.
+LEAST_DOCUMENTS = 100
 
 #: Measure, and by how much a document may exceed its group's upper quartile however alike the group is.
 MEASURES = {"symbols_per_word": 0.1, "marks_per_word": 0.5, "capitals": 0.2, "duplicate_lines": 0.4, "repetition": 0.25}
@@ -90,7 +93,8 @@ def filter_quality(docs: DataFrame, reach: float = 6.0, id: str = "doc_id", text
     their words in passages of eight words that recur in the same text.
     Others are kept unless a measure exceeds the upper quartile of its group
     by more than ``reach`` times the distance between the quartiles plus a
-    small allowance. Documents without language or source form groups of
+    small allowance. A group of fewer than ``LEAST_DOCUMENTS`` takes the cutoffs
+    of the next wider one, which leaves out the last of ``groups``. Documents without language or source form groups of
     their own. A null or empty text has no words and fails. Repeated rows
     are judged each.
     """
@@ -99,9 +103,16 @@ def filter_quality(docs: DataFrame, reach: float = 6.0, id: str = "doc_id", text
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     ratios = _ratios()
     quartiles = [F.percentile_approx(F.when(~failed, v), [0.25, 0.75], 1000).alias(m) for m, v in ratios.items()]
-    cutoffs = measured.groupBy(*keys).agg(*quartiles)
-    cutoffs = cutoffs.select(*(F.col(k).alias(f"of_{k}") for k in keys), *(
-        (F.col(m)[1] + reach * (F.col(m)[1] - F.col(m)[0]) + least).alias(f"most_{m}") for m, least in MEASURES.items()))
+    levels = measured.rollup(*keys).agg(F.grouping_id().alias("level"), F.count(F.when(~failed, 1)).alias("n"), *quartiles)
+    most = F.struct(*((F.col(m)[1] + reach * (F.col(m)[1] - F.col(m)[0]) + least).alias(f"most_{m}") for m, least in MEASURES.items()))
+    levels = stored(levels.select(*keys, "level", F.when((F.col("n") >= LEAST_DOCUMENTS) | (F.col("level") == (1 << len(keys)) - 1), most).alias("most")), "levels")
+    cutoffs = levels.where("level = 0").select(*(F.col(k).alias(f"of_{k}") for k in keys), F.col("most").alias("most_0"))
+    for k in range(1, len(keys) + 1):
+        shared = keys[: len(keys) - k]
+        wider = levels.where(F.col("level") == (1 << k) - 1).select(*shared, F.col("most").alias(f"most_{k}"))
+        same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in shared]
+        cutoffs = (cutoffs.join(wider, same, "left") if same else cutoffs.crossJoin(F.broadcast(wider))).drop(*shared)  # one row for all documents
+    cutoffs = cutoffs.withColumn("most", F.coalesce(*(f"most_{k}" for k in range(len(keys) + 1)))).select(*(f"of_{k}" for k in keys), "most.*")
     same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
     fits = F.lit(True)
     for m, value in ratios.items():

@@ -76,6 +76,14 @@ def test_quality_counts(docs):
         assert not (row["kept"] and row["base_failed"])
 
 
+def test_quality_of_small_sources(spark):
+    # Made-up prose, and texts full of symbols that are alone or a majority in their source.
+    rows = [(i, _prose(60), "en", "large" if i < 150 else f"small{i % 20}") for i in range(200)]
+    rows += [(1000 + i, " ".join(f"##{w}" for w in _prose(60).split()), "en" if i < 4 else "xx", f"new{i // 2}") for i in range(6)]
+    kept = {r["doc_id"]: r["kept"] for r in filter_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert kept == {i: i < 1000 for i, *_ in rows}
+
+
 def test_near_copies_meet_in_one_component(docs):
     sets = {}
     for row in docs.collect():

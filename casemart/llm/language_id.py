@@ -2,7 +2,7 @@
 
 A document is its TF-IDF vector over hashed character n-grams. Document
 frequencies cover all documents that may be learned from; the weights are fitted on a bounded
-sample of them, with the follow-the-regularised-leader update and an
+sample of them that has documents of every language, with the follow-the-regularised-leader update and an
 elastic-net penalty that leaves most weights at zero. A part of the sample,
 kept out of the fit, sets the temperature that makes scores match how often
 they are right.
@@ -22,8 +22,8 @@ from casemart.llm.sampling import sample_rows
 from casemart.llm.text import Block, blocks, map_blocks
 
 ORDERS, BITS = (1, 2, 3), 15
-#: Documents that the weights are fitted on.
-SAMPLE_ROWS = 4000
+#: Documents that the weights are fitted on, drawn over all languages, and how many each language has at least, if there are so many.
+SAMPLE_ROWS, LANGUAGE_ROWS = 4000, 100
 UNDETERMINED = "und"
 
 
@@ -63,7 +63,7 @@ def _vector(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 class LanguageModel:
     """Weights by bucket and language, and the temperature."""
 
-    def __init__(self, frequencies: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], languages: list[str],
+    def __init__(self, frequencies: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], languages: list[str], sizes: dict[str, int],
                  epochs: int = 3, rate: float = 2.0, l1: float = 0.02, l2: float = 0.01):
         self.idf = np.log((frequencies[-1] + 1) / (frequencies[:-1] + 1)) + 0.1
         self.languages = sorted(set(languages))
@@ -75,7 +75,10 @@ class LanguageModel:
             z = shift[at]
             return -np.sign(z) * np.maximum(np.abs(z) - l1, 0) / ((1 + np.sqrt(seen[at])) / rate + l2)
 
-        held = np.arange(len(vectors)) % 5 == 4
+        by_language = np.argsort(truth, kind="stable")
+        drawn = np.bincount(truth, minlength=n)
+        held = np.zeros(len(vectors), bool)
+        held[by_language] = (np.arange(len(vectors)) - np.repeat(np.cumsum(drawn) - drawn, drawn)) % 5 == 4  # the first of each language are learned
         order = np.random.default_rng(7).permutation(np.flatnonzero(~held))
         for i in np.tile(order, epochs):
             at, values = vectors[i]
@@ -87,7 +90,8 @@ class LanguageModel:
         self.weights = current(np.arange(1 << BITS))
         held = np.flatnonzero(held)
         logits = np.array([vectors[i][1] @ self.weights[vectors[i][0]] for i in held]).reshape(-1, n)
-        loss = lambda t: -np.log(np.maximum(_softmax(logits / t)[np.arange(len(held)), truth[held]], 1e-12)).mean() if len(held) else t
+        stands_for = (np.array([sizes[x] for x in self.languages]) / drawn)[truth[held]]  # rare languages have more than their share of the sample
+        loss = lambda t: -np.log(np.maximum(_softmax(logits / t)[np.arange(len(held)), truth[held]], 1e-12)) @ stands_for if len(held) else t
         self.temperature = min(np.geomspace(0.05, 5, 60), key=loss)
 
     def __call__(self, counts: np.ndarray) -> tuple[str, float]:
@@ -102,7 +106,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train_language_model(docs: DataFrame, rows: int = SAMPLE_ROWS, id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel | None:
-    """Fit on documents with a language; None if there are none."""
+    """Fit on documents with a language; None if there are none. Every language among them is learned."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     frequencies = _document_frequencies(known, text)
 
@@ -113,7 +117,7 @@ def train_language_model(docs: DataFrame, rows: int = SAMPLE_ROWS, id: str = "do
             packed.append(np.stack([at, counts[at]]).astype(np.int32).tobytes())
         return pa.RecordBatch.from_arrays([block.column(id).cast(pa.string()), block.column(lang), pa.array(packed, pa.binary())], ["id", "lang", "counts"])
 
-    sample = map_blocks(sample_rows(known, rows, id), work, "id string, lang string, counts binary", (id, lang, text), text).collect()
+    sample = map_blocks(sample_rows(known, rows, id, lang, LANGUAGE_ROWS), work, "id string, lang string, counts binary", (id, lang, text), text).collect()
     if not sample:
         return None
     idf, vectors = np.log((frequencies[-1] + 1) / (frequencies[:-1] + 1)) + 0.1, []
@@ -121,7 +125,8 @@ def train_language_model(docs: DataFrame, rows: int = SAMPLE_ROWS, id: str = "do
     for row in sample:
         at, counts = np.frombuffer(row["counts"], np.int32).reshape(2, -1)
         vectors.append((at, _vector(counts, idf[at])))
-    return LanguageModel(frequencies, vectors, [r["lang"] for r in sample])
+    sizes = {r[0]: r[1] for r in known.groupBy(lang).count().collect()}
+    return LanguageModel(frequencies, vectors, [r["lang"] for r in sample], sizes)
 
 
 _LETTERS = np.zeros(256, bool)

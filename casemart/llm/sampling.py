@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,11 +11,21 @@ def remainder(id: str, modulus: int) -> Column:
     return F.crc32(F.col(id).cast("string").cast("binary")) % modulus
 
 
-def sample_rows(docs: DataFrame, rows: int, id: str = "doc_id") -> DataFrame:
+def sample_rows(docs: DataFrame, rows: int, id: str = "doc_id", group: str | None = None, least: int = 0) -> DataFrame:
     """At most about ``rows`` rows: those with the smallest hashes of their ids, whatever the table's size.
 
-    Only the hashes are sorted, so long texts aren't moved.
+    With ``group``, each of its values that has fewer than ``least`` of these
+    rows gets more of its own, up to ``least``. Only the hashes are sorted, so
+    long texts aren't moved.
     """
     order = F.xxhash64(F.col(id).cast("string"))
     last = docs.select(order.alias("h")).orderBy("h").limit(rows).agg(F.max("h")).first()[0]
-    return docs.where(order <= F.lit(last)) if last is not None else docs.limit(0)
+    if last is None:
+        return docs.limit(0)
+    if group is None:
+        return docs.where(order <= F.lit(last))
+    place = F.row_number().over(Window.partitionBy("of_group").orderBy("h"))
+    firsts = docs.select(F.col(group).alias("of_group"), order.alias("h")).withColumn("place", place).where(F.col("place") <= least)
+    lasts = firsts.groupBy("of_group").agg(F.max("h").alias("last_of_group")).where(F.col("last_of_group") > last)
+    marked = docs.join(F.broadcast(lasts), F.col(group) == F.col("of_group"), "left")  # one row for each group
+    return marked.where(order <= F.coalesce("last_of_group", F.lit(last))).select(*docs.columns)

@@ -249,6 +249,17 @@ def test_classifiers_on_held_out_documents(spark):
     assert scored.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up words; the second language has 6 of 3,006 documents, far fewer than a small sample would meet.
+    own = random.Random(9)
+    text = lambda letters: " ".join("".join(own.choice(letters) for _ in range(5)) for _ in range(30))
+    rows = [(i, text("abcdefgh"), "common") for i in range(3000)] + [(i, text("qrstuvwx"), "rare") for i in range(3000, 3006)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    new = spark.createDataFrame([(0, text("abcdefgh")), (1, text("qrstuvwx"))], "doc_id long, text string")
+    found = identify_language(new, train_language_model(docs, rows=50)).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {0: "common", 1: "rare"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     labels = spark.createDataFrame([], "doc_id long, toxic int")

@@ -3,6 +3,12 @@
 A unit is a sentence, or a line where no sentence ends. Units are compared by
 digests of their lower-case words, so blanks and line breaks don't matter.
 Of equal units the first in order of document id and place stays.
+
+A short unit says too little by itself: "Thank you." may stand anywhere. It is
+compared together with the units after it, and with those before it, up to the
+least number of words. So it goes with a repeated passage or menu that it is
+part of, and stays where it only happens to be the same. What is found again
+that way goes as a whole, since all units in it have stood before.
 """
 
 from __future__ import annotations
@@ -21,7 +27,11 @@ _END[list(b".!?")] = True
 
 
 def _units(block: Block, min_words: int) -> tuple[np.ndarray, ...]:
-    """Start, end, document, number within the document and digest of each unit that is long enough."""
+    """Start, end and document of each unit, and what is compared: first and last unit, number within the document and digest.
+
+    A long unit is compared by itself, a short one with the units after it and
+    with those before it.
+    """
     lowered = LOWER[block.data]
     found = words(block)
     hashes = range_hashes(lowered, found.starts, found.ends)
@@ -34,19 +44,31 @@ def _units(block: Block, min_words: int) -> tuple[np.ndarray, ...]:
     documents = found.documents[low]
     number = np.arange(len(low)) - np.searchsorted(documents, documents)
     long = high - low >= min_words
-    low, high = low[long], high[long]
-    one = range_hashes(hashes, low, high)
-    two = range_hashes(mix(hashes ^ np.uint64(0x5DEECE66D)), low, high) >> np.uint64(33)
-    return found.starts[low], found.ends[high - 1], documents[long], number[long], one.view(np.int64), two.astype(np.int32)
+    short = np.flatnonzero(~long)
+    after = np.searchsorted(high, low[short] + min_words)
+    before = np.searchsorted(low, high[short] - min_words, "right") - 1
+    ahead = documents[np.minimum(after, len(low) - 1)] == documents[short]
+    ahead &= after < len(low)
+    back = (before >= 0) & (documents[before] == documents[short])
+    long = np.flatnonzero(long)
+    unit = np.concatenate([long, short[ahead], short[back]])
+    first = np.concatenate([long, short[ahead], before[back]])
+    last = np.concatenate([long, after[ahead], short[back]])
+    side = np.repeat(np.arange(3, dtype=np.uint64), [len(long), ahead.sum(), back.sum()])  # the same words on another side are another unit
+    order = np.argsort(unit, kind="stable")
+    unit, first, last, side = unit[order], first[order], last[order], side[order]
+    one = range_hashes(hashes, low[first], high[last]) + side
+    two = range_hashes(mix(hashes ^ np.uint64(0x5DEECE66D)), low[first], high[last]) >> np.uint64(33)
+    return found.starts[low], found.ends[high - 1], documents, first, last, number[unit], one.view(np.int64), two.astype(np.int32)
 
 
 def text_units(docs: DataFrame, min_words: int = MIN_WORDS, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each unit of ``min_words`` or more: document, number in it, and a digest in two parts."""
+    """Units, short ones with their neighbours up to ``min_words``: document, number in it, and a digest in two parts."""
 
     def work(block: Block) -> pa.RecordBatch:
-        _, _, documents, number, one, two = _units(block, min_words)
+        _, _, documents, first, _, number, one, two = _units(block, min_words)
         return pa.RecordBatch.from_arrays(
-            [block.column(id).take(pa.array(documents)), pa.array(number.astype(np.int32)), pa.array(one), pa.array(two)],
+            [block.column(id).take(pa.array(documents[first])), pa.array(number.astype(np.int32)), pa.array(one), pa.array(two)],
             ["unit_doc", "unit", "digest", "more"])
 
     kind = docs.schema[id].dataType.simpleString()
@@ -70,8 +92,9 @@ def remove_repeated_text(docs: DataFrame, min_words: int = MIN_WORDS, id: str =
     kind = docs.schema[id].dataType.simpleString()
 
     def work(block: Block) -> pa.RecordBatch:
-        starts, ends, documents, number, _, two = _units(block, min_words)
+        starts, ends, documents, first, last, number, _, two = _units(block, min_words)
         bounds = np.searchsorted(documents, np.arange(len(block) + 1))
+        compared = np.searchsorted(documents[first], np.arange(len(block) + 1))
         texts, removed = block.column("text").to_pylist(), [[] for _ in range(len(block))]
         later = block.column("later_units")
         for i in np.flatnonzero(later.is_valid().to_numpy(zero_copy_only=False)).tolist():
@@ -79,11 +102,14 @@ def remove_repeated_text(docs: DataFrame, min_words: int = MIN_WORDS, id: str =
             listed = {(x["unit"], x["more"]) for x in later[i].as_py()}
             kept, at = [], block.starts[i]
             heads = np.append(0, np.cumsum((block.data[at : block.ends[i]] & 0xC0) != 0x80))
-            for k in range(a, b):
+            gone = np.zeros(b - a, bool)
+            for k in range(compared[i], compared[i + 1]):
                 if (int(number[k]), int(two[k])) in listed:
-                    kept.append(block.data[at : starts[k]])
-                    removed[i].append({"start": int(heads[starts[k] - block.starts[i]]), "end": int(heads[ends[k] - block.starts[i]])})
-                    at = ends[k]
+                    gone[first[k] - a : last[k] + 1 - a] = True
+            for k in (a + np.flatnonzero(gone)).tolist():
+                kept.append(block.data[at : starts[k]])
+                removed[i].append({"start": int(heads[starts[k] - block.starts[i]]), "end": int(heads[ends[k] - block.starts[i]])})
+                at = ends[k]
             texts[i] = np.concatenate([*kept, block.data[at : block.ends[i]]]).tobytes().decode("utf-8", "replace")
         places = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.RecordBatch.from_arrays(

@@ -182,6 +182,17 @@ def test_repeated_text_keeps_the_first(spark):
     assert got[2]["text"] is None and got[3]["text"] == "" and got[4]["text"] == texts[4]
 
 
+def test_short_sentences_go_with_their_passage(spark):
+    passage = "It rained. The river rose over the old bridge again. We left. Nobody in town had seen such a flood. So it was."
+    menu = "Home\nAbout us\nContact\nNews and more"
+    texts = [f"{menu}\nOne story of many that were told here.\n{passage}", f"{menu}\nAnother day began with quite different things.\n{passage}",
+             "We left. This text has nothing else that any other has. We left."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_text(docs).collect()}
+    assert got[0] == texts[0] and got[2] == texts[2]
+    assert got[1].split() == "Another day began with quite different things.".split()
+
+
 def test_word_scores(docs):
     import math
     from collections import Counter

@@ -1,8 +1,8 @@
 """The corpus jobs with their production settings, over a folder of tables.
 
 Each takes ``(spark, folder)`` and reads whole tables: ``documents`` (doc_id,
-text, lang, source), ``benchmark`` (item_id, text) and ``labels`` (doc_id,
-toxic). Tokenizer files lie in the folder that ``TOKENIZER_DIR`` names.
+text, lang, source), ``benchmark`` (item_id, text), ``labels`` (doc_id, toxic)
+and ``embeddings`` (vec_id, embedding). Tokenizer files lie in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.llm.centroid_clusters import cluster_vectors
 from casemart.llm.decontamination import find_benchmark_text
 from casemart.llm.language_id import identify_language, train_language_model
 from casemart.llm.language_model import score_texts
 from casemart.llm.near_duplicates import near_duplicates
+from casemart.llm.nearest_vectors import nearest_vectors
 from casemart.llm.packing import pack_documents
 from casemart.llm.personal_data import find_personal_data
 from casemart.llm.quality import filter_quality
@@ -90,3 +92,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the sentences and lines that an earlier one has."""
     return remove_repeated_text(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all embeddings after ten rounds."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

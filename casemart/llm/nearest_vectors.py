@@ -29,12 +29,14 @@ WIDTH = 2.0
 #: Vectors that a bucket should hold on average.
 BUCKET_SIZE = 200
 #: Members of a bucket that one block holds; larger buckets are searched in several blocks.
-BLOCK = 1000
+BLOCK = 500
 #: Queries from which the distance of neighbours is measured.
 SAMPLE = 64
 #: Results that a task collects before it keeps only the best of each query.
 PENDING = 1_000_000
 
+#: Number of each table before its cells are added, far apart so that tables don't share buckets.
+_FIRST = np.random.default_rng(0).integers(1 << 62, size=TABLES)
 _GRID = np.linspace(-8, 8, 4001)
 _NORMAL = np.array([0.5 * (1 + math.erf(x / math.sqrt(2))) for x in _GRID])
 
@@ -83,7 +85,7 @@ class StableHashes:
         likely /= likely.sum(axis=2, keepdims=True)
         waiting, least, found = np.arange(len(places)), 1e-3, []
         while len(waiting):
-            query, chance, bucket = waiting, np.ones(len(waiting)), np.full(len(waiting), table, np.int64)
+            query, chance, bucket = waiting, np.ones(len(waiting)), np.full(len(waiting), _FIRST[table])
             for i in range(places.shape[1]):  # unlikely combinations are left out as soon as they are
                 chance = (chance[:, None] * likely[query, i]).ravel()
                 bucket = _joined(bucket[:, None], cells[query, i]).ravel()
@@ -109,7 +111,7 @@ def _joined(bucket: np.ndarray, cell: np.ndarray) -> np.ndarray:
 
 
 def _number(cells: np.ndarray, table: int) -> np.ndarray:
-    bucket = np.full(len(cells), table, np.int64)
+    bucket = np.full(len(cells), _FIRST[table])
     for i in range(cells.shape[1]):
         bucket = _joined(bucket, cells[:, i])
     return bucket

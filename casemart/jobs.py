@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart.operators.checks import check_report
 from casemart.operators.lookup import CategoryRules, prepare_rules
 from casemart.plans import analytics, models, profiling
 from casemart.plans.changes import change_batch as build_change_batch
@@ -20,11 +21,13 @@ from casemart.plans.dimensions import dim_resolution as build_dim_resolution
 from casemart.plans.fact import fact_offenses as build_fact
 from casemart.plans.fact import mart_order
 from casemart.plans.fact import reporting_mart as build_mart
+from casemart.plans.fact_store import FactStore
 from casemart.plans.history import offense_resolution_history as build_history
 from casemart.plans.history import resolution_cohorts as build_cohorts
 from casemart.plans.history import resolution_transitions as build_transitions
 from casemart.plans.latest import dedup_tiebreak_counts as build_tiebreaks
 from casemart.plans.latest import latest_offenses as build_latest
+from casemart.plans.quality import fact_checks
 from casemart.plans.quality import validate_staging as build_staging_checks
 from casemart.plans.staging import stage_incidents as build_staging
 from casemart.plans.staging import staging_rejects as build_rejects
@@ -36,7 +39,6 @@ from casemart.sources.csv import read_csv_typed, write_csv
 from casemart.sources.feed import read_delivery, read_feed, read_feed_csv, read_rules, table_path
 from casemart.sources.store import publish, published_location, run_folder, write_table
 from casemart.streaming import jobs as streams
-from casemart.streaming.versions import VersionedTable
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,12 +204,16 @@ def land_report_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """First build over the feed, then a refresh with the delivery; the merged fact."""
-    root = run_folder(spark, "refresh")
-    rules = _rules(spark, folder)
-    first = first_fact_build(spark, _feed(spark, folder), rules, root)
-    _, snap = run_refresh(spark, first, _updates(spark, folder), rules, root, publish=False, mart=False)
-    return snap.read(spark, "fact")
+    """A first fact from the feed, then the delivery taken in by the offenses it touches.
+
+    Rows that the delivery writes are checked before the fact is given out;
+    the checks lie beside it.
+    """
+    store = FactStore(spark, run_folder(spark, "refresh"), _rules(spark, folder))
+    store.start(_feed(spark, folder))
+    written = store.take_in(_updates(spark, folder), 1)
+    write_table(check_report(fact_checks(written)), f"{store.root}/checks")
+    return store.current()
 
 
 def change_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -568,7 +574,7 @@ def stream_latest_offenses(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream_latest")
     streams.latest_stream(spark, *_feed_stream(spark, folder), _rules(spark, folder), f"{run}/latest",
                           f"{run}/checkpoint").awaitTermination()
-    return VersionedTable(spark, f"{run}/latest").read()
+    return streams.latest_table(spark, f"{run}/latest").read()
 
 
 def stream_daily_offense_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -578,7 +584,7 @@ def stream_daily_offense_counts(spark: SparkSession, folder: str) -> DataFrame:
         spark, *_feed_stream(spark, folder), _rules(spark, folder), f"{run}/latest", f"{run}/checkpoint",
         daily_counts_root=f"{run}/daily_counts",
     ).awaitTermination()
-    return VersionedTable(spark, f"{run}/daily_counts").read()
+    return streams.daily_counts_table(spark, f"{run}/daily_counts").read()
 
 
 def stream_report_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -587,7 +593,7 @@ def stream_report_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
     streams.landing_merge_stream(
         spark, _feed(spark, folder), *_delivery_stream(spark, folder), f"{run}/landing", f"{run}/checkpoint"
     ).awaitTermination()
-    return VersionedTable(spark, f"{run}/landing").read()
+    return streams.landing_table(spark, f"{run}/landing").read()
 
 
 def stream_refresh_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -597,4 +603,4 @@ def stream_refresh_fact(spark: SparkSession, folder: str) -> DataFrame:
         spark, _feed(spark, folder), _rules(spark, folder), *_delivery_stream(spark, folder), f"{run}/warehouse",
         f"{run}/checkpoint",
     ).awaitTermination()
-    return streams.current_fact(spark, f"{run}/warehouse")
+    return FactStore(spark, f"{run}/warehouse", _rules(spark, folder)).current()

@@ -1,4 +1,4 @@
-"""Keyed upserts of immutable snapshots."""
+"""Keyed matches and upserts of immutable tables."""
 
 from __future__ import annotations
 
@@ -8,17 +8,28 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
+def with_keys(df: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``found``; NULL key parts match each other."""
+    return _match(df, found, keys, "left_semi")
+
+
+def without_keys(df: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key does not occur in ``found``; NULL key parts match each other."""
+    return _match(df, found, keys, "left_anti")
+
+
+def _match(df: DataFrame, found: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    # An equi-join on the key: Spark broadcasts the keys if they are few, else shuffles both sides.
+    found = found.select(*[found[k].alias(f"_found_{k}") for k in keys])
+    return df.join(found, reduce(lambda a, b: a & b, [df[k].eqNullSafe(found[f"_found_{k}"]) for k in keys]), how)
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], source_keys: DataFrame | None = None) -> DataFrame:
     """Rows of ``source``, plus the rows of ``target`` whose key ``source`` lacks.
 
     A key present in ``source`` takes exactly its source rows (all of them, so
     fanned-out rows survive); other target rows are kept; nothing is deleted.
-    Keys compare NULL-safely, so a NULL key part matches a NULL key part. The
-    anti-join is an equi-join on the key, so Spark hashes or broadcasts it by
-    size; it never needs a Cartesian product. ``source_keys`` may name a stored
+    Keys compare NULL-safely. ``source_keys`` may name a stored
     table with the keys of ``source``, so that ``source`` is computed only once.
     """
-    source_keys = (source if source_keys is None else source_keys).select(*keys).distinct()
-    cond = reduce(lambda a, b: a & b, [target[k].eqNullSafe(source_keys[k]) for k in keys])
-    kept = target.join(source_keys, cond, "left_anti")
-    return kept.unionByName(source)
+    return without_keys(target, source if source_keys is None else source_keys, keys).unionByName(source)

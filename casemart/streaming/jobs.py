@@ -5,26 +5,25 @@ Sources are Parquet folders read as file streams with a declared schema
 takes every file that has arrived); progress lives in
 each query's checkpoint, so a stopped job resumes where it left off.
 Appends go to Spark's file sink, which commits files exactly once. Upserts
-go through ``foreachBatch`` into ``VersionedTable`` folders, whose versions
-are keyed by batch id so a replayed batch rewrites the same content.
+go through ``foreachBatch`` into a ``KeyedTable``: a micro-batch writes the
+rows that it changes, as the version of its batch id, so a replayed batch
+takes the place of its first attempt.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.functions.status import is_finalized
 from casemart.operators.lookup import CategoryRules, prepare_rules
-from casemart.operators.merge import merge_upsert
+from casemart.operators.merge import with_keys
+from casemart.plans.fact_store import FactStore, land_changes, newest_lines
 from casemart.plans.latest import TIE_BREAK_COLUMNS
 from casemart.plans.staging import stage_incidents
-from casemart.plans.warehouse import Snapshot, first_fact_build, newest_line_versions, refresh_warehouse
-from casemart.schemas import DELIVERY_SCHEMA, FEED_COLUMNS, FEED_SCHEMA, LATEST_COLUMNS, OFFENSE_KEY
-from casemart.streaming.versions import VersionedTable
+from casemart.schemas import DELIVERY_SCHEMA, FEED_SCHEMA, LATEST_COLUMNS, OFFENSE_KEY
+from casemart.sources.keyed import KeyedTable
 
 
 def read_stream(
@@ -121,55 +120,61 @@ def latest_stream(
 ) -> StreamingQuery:
     """Keep one authoritative row per case and code as lines stream in.
 
-    Each micro-batch emits the keys whose best row changed; they replace
-    those keys' rows in the versioned output table. With
-    ``daily_counts_root``, offense and case counts per incident date are
-    kept too: only the dates touched by replaced or new rows are recounted,
-    so late lines update their (possibly old) dates.
+    Each micro-batch emits the keys whose best row changed, and only these
+    are written. With ``daily_counts_root``, offense and case counts per
+    incident date are kept too: only the dates touched by replaced or new
+    rows are recounted, so late lines update their (possibly old) dates.
     """
     staged = stage_incidents(read_stream(spark, folder, file_glob, FEED_SCHEMA, files_per_batch), prepare_rules(rules))
     best = _best_per_key(staged)
-    table = VersionedTable(spark, table_root)
-    table.start(spark.createDataFrame([], best.schema))
-    counts = VersionedTable(spark, daily_counts_root) if daily_counts_root else None
+    table = latest_table(spark, table_root)
+    counts = daily_counts_table(spark, daily_counts_root) if daily_counts_root else None
+    _open(table, spark.createDataFrame([], best.schema))
     if counts is not None:
-        counts.start(spark.createDataFrame([], "incident_date date, offenses bigint, cases bigint"))
+        _open(counts, spark.createDataFrame([], "incident_date date, offenses bigint, cases bigint"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds the merge twice (its keys and its rows) and the
-        # recount; keep it so the stateful aggregation runs once per batch.
-        batch = batch.persist()
-        try:
-            version = batch_id + 1
-            previous = table.read(before=version)
-            current = table.commit(merge_upsert(previous, batch, list(OFFENSE_KEY)), version)
-            if counts is not None:
-                _recount_dates(counts, previous, batch, current, version)
-        finally:
-            batch.unpersist()
+        version = batch_id + 1
+        changed = table.change(batch, version)
+        if counts is not None:
+            _recount_dates(counts, table, changed, version)
 
     writer = best.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer)
 
 
-def _recount_dates(
-    counts: VersionedTable, previous: DataFrame, batch: DataFrame, current: DataFrame, version: int
-) -> None:
+def latest_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The latest offenses that ``latest_stream`` keeps under ``root``."""
+    return KeyedTable(spark, root, OFFENSE_KEY)
+
+
+def daily_counts_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The daily counts that ``latest_stream`` keeps under ``root``."""
+    return KeyedTable(spark, root, ["incident_date"])
+
+
+def landing_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The landing that ``landing_merge_stream`` keeps under ``root``."""
+    return KeyedTable(spark, root, ["row_id"])
+
+
+def _open(table: KeyedTable, first: DataFrame) -> None:
+    """Start a new table with ``first``, or fold the changes of earlier runs."""
+    if table.version() is None:
+        table.replace(first)
+    else:
+        table.fold()
+
+
+def _recount_dates(counts: KeyedTable, table: KeyedTable, changed: DataFrame, version: int) -> None:
     """Recount offenses and cases for the incident dates a micro-batch touched."""
     day = F.to_date("incident_datetime").alias("incident_date")
-    keys = batch.select(*OFFENSE_KEY)
-    cond = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(keys[k]) for k in OFFENSE_KEY])
-    replaced = previous.join(keys, cond, "left_semi").select(day)
-    touched = replaced.unionByName(batch.select(day)).distinct()
-    recount = (
-        current.select(day, "incident_number")
-        .join(touched, "incident_date", "left_semi")
-        .groupBy("incident_date")
-        .agg(F.count(F.lit(1)).alias("offenses"), F.count_distinct("incident_number").alias("cases"))
-    )
-    old = counts.read(before=version)
-    kept = old.join(touched, "incident_date", "left_anti")
-    counts.commit(kept.unionByName(recount), version)
+    replaced = with_keys(table.read(before=version), changed, OFFENSE_KEY)
+    touched = replaced.select(day).unionByName(changed.select(day)).distinct()
+    on_touched = table.read(before=version + 1).select(day, "incident_number").join(touched, "incident_date", "left_semi")
+    recount = on_touched.groupBy("incident_date").agg(
+        F.count(F.lit(1)).alias("offenses"), F.count_distinct("incident_number").alias("cases"))
+    counts.change(recount, version, deleted=touched)
 
 
 def landing_merge_stream(
@@ -183,16 +188,16 @@ def landing_merge_stream(
 ) -> StreamingQuery:
     """Upsert arriving deliveries into the landing by ``row_id``, newest line winning.
 
-    The landing starts as ``landing``. Each micro-batch goes through the same
-    merge as a batch delivery, so replaying a batch changes nothing.
+    The landing starts as ``landing``, with one line per ``row_id``. Each
+    micro-batch writes the delivered lines that change something, so
+    replaying a batch changes nothing.
     """
-    table = VersionedTable(spark, table_root)
-    table.start(landing.select(*FEED_COLUMNS))
+    table = landing_table(spark, table_root)
+    _open(table, newest_lines(landing))
     deliveries = read_stream(spark, folder, file_glob, DELIVERY_SCHEMA, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        table.commit(newest_line_versions(table.read(before=version), batch), version)
+        land_changes(table, batch, batch_id + 1)
 
     writer = deliveries.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer)
@@ -210,34 +215,18 @@ def refresh_fact_stream(
 ) -> StreamingQuery:
     """Keep the offense fact current as deliveries arrive.
 
-    The first version is a fact build over ``feed``. Each micro-batch is an
-    incremental refresh from the previous version: the delivery is merged
-    into the landing, touched keys are re-ranked against their full history,
-    and the rebuilt fact is merged by case number and code with resolution
-    ids kept stable. The merge always goes into the first version, so a key that
-    one delivery brings and a later one corrects away leaves no trace. Each
-    version keeps its check rows; a failed check doesn't stop the stream.
+    The first fact is built from ``feed``. Each micro-batch ranks only the
+    offenses that it touches, against their full history; see ``FactStore``.
+    A key that one delivery brings and a later one corrects away leaves no
+    trace; keys of the first fact are never deleted.
     """
-    book = prepare_rules(rules)
-    versions = VersionedTable(spark, warehouse_root)
-    if versions.location() is None:
-        first = first_fact_build(spark, feed, book, warehouse_root)
-        versions.publish_location(first.location, 0)
+    store = FactStore(spark, warehouse_root, rules)
+    store.start(feed)
+    store.fold()
     deliveries = read_stream(spark, folder, file_glob, DELIVERY_SCHEMA, files_per_batch)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        previous = Snapshot.at(versions.location(before=version))
-        first = Snapshot.at(versions.location(before=1)).read(spark, "fact")
-        _, snap = refresh_warehouse(
-            spark, previous, batch, book, warehouse_root, publish=False, mart=False, merge_into=first)
-        versions.publish_location(snap.location, version)
+        store.take_in(batch, batch_id + 1)
 
     writer = deliveries.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return _run(writer)
-
-
-def current_fact(spark: SparkSession, warehouse_root: str) -> DataFrame:
-    """The fact of the newest version a refresh stream committed."""
-    return Snapshot.at(VersionedTable(spark, warehouse_root).location()).read(spark, "fact")
-

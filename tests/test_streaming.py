@@ -13,13 +13,13 @@ from golden import golden_feed, golden_rows
 from pyspark.sql import functions as F
 
 from casemart import jobs
+from casemart.plans.fact_store import FactStore
 from casemart.plans.latest import latest_offenses
 from casemart.plans.staging import stage_incidents
 from casemart.plans.warehouse import first_fact_build, newest_line_versions, refresh_warehouse
 from casemart.sources.feed import read_delivery, read_feed, table_path
 from casemart.sources.store import run_folder
 from casemart.streaming import jobs as streams
-from casemart.streaming.versions import VersionedTable
 
 
 def _split(df, folder, parts):
@@ -67,10 +67,10 @@ def test_latest_stream_and_daily_counts_equal_batch(spark, rules, feed_parts):
         streams.latest_stream(spark, f"{out}/in", "*.parquet", rules, f"{out}/latest", f"{out}/cp",
                               daily_counts_root=f"{out}/daily", files_per_batch=1).awaitTermination()
     batch = latest_offenses(stage_incidents(feed, rules))
-    assert _rows(VersionedTable(spark, f"{out}/latest").read()) == _rows(batch)
+    assert _rows(streams.latest_table(spark, f"{out}/latest").read()) == _rows(batch)
     daily = batch.groupBy(F.to_date("incident_datetime").alias("incident_date")).agg(
         F.count(F.lit(1)).alias("offenses"), F.count_distinct("incident_number").alias("cases"))
-    assert _rows(VersionedTable(spark, f"{out}/daily").read()) == _rows(daily)
+    assert _rows(streams.daily_counts_table(spark, f"{out}/daily").read()) == _rows(daily)
 
 
 def test_landing_merge_stream_equals_batch_merge(spark, data_root):
@@ -83,7 +83,51 @@ def test_landing_merge_stream_equals_batch_merge(spark, data_root):
         spark.read.parquet(f"{out}/split/_p={p}").write.parquet(f"{out}/in/batch{p}")
         streams.landing_merge_stream(spark, feed, f"{out}/in", "*.parquet", f"{out}/landing", f"{out}/cp",
                                      files_per_batch=1).awaitTermination()
-    assert _rows(VersionedTable(spark, f"{out}/landing").read()) == _rows(newest_line_versions(feed, updates))
+    assert _rows(streams.landing_table(spark, f"{out}/landing").read()) == _rows(newest_line_versions(feed, updates))
+
+
+def _full_refresh(spark, feed, updates, rules):
+    """The fact rebuilt from the whole history and merged into the first."""
+    root = run_folder(spark, "test-full-refresh")
+    first = first_fact_build(spark, feed, rules, root)
+    _, snap = refresh_warehouse(spark, first, updates, rules, root, publish=False, mart=False)
+    return snap.read(spark, "fact")
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_refresh_by_touched_offenses_equals_a_full_rebuild(spark, rules, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    feed = read_feed(spark, table_path(folder, "incident_reports"))
+    updates = read_delivery(spark, table_path(folder, "report_updates"))
+    whole = _full_refresh(spark, feed, updates, rules)
+    refreshed = jobs.refresh_fact(spark, folder)
+    assert _rows(refreshed) == _rows(whole)
+    # Offenses that only the first fact has keep its load time, all others have the new one.
+    assert refreshed.groupBy("_loaded_at").count().count() == whole.groupBy("_loaded_at").count().count()
+
+
+def test_refresh_in_several_deliveries_equals_one(spark, rules, data_root):
+    """In pieces a new resolution may get another id, so resolutions are compared by text."""
+    folder = f"{data_root}/sf0.01"
+    feed = read_feed(spark, table_path(folder, "incident_reports"))
+    updates = read_delivery(spark, table_path(folder, "report_updates")).withColumn("part", F.abs(F.xxhash64("row_id", "data_loaded_at")) % 3)
+    store = FactStore(spark, run_folder(spark, "test-store"), rules)
+    store.start(feed)
+    for version in (1, 2, 2, 3):  # the second is applied again, as after a stop
+        store.take_in(updates.where(F.col("part") == version - 1).drop("part"), version)
+        if version == 2:
+            before = store.fact.read().count()
+            store.fact.fold(after=1)
+            assert store.fact.read().count() == before
+    whole = FactStore(spark, run_folder(spark, "test-store"), rules)
+    whole.start(feed)
+    whole.take_in(updates.drop("part"), 1)
+
+    def by_text(one):
+        texts = one.resolutions.read()
+        return _rows(one.current().join(texts, "resolution_id", "left").drop("resolution_id"))
+
+    assert by_text(store) == by_text(whole)
 
 
 def test_refresh_fact_stream_equals_batch_refresh(spark, data_root):
@@ -107,6 +151,6 @@ def test_refresh_stream_forgets_a_key_that_a_correction_removes(spark, rules):
         streams.refresh_fact_stream(spark, feed, rules, f"{run}/in", "*.parquet", f"{run}/stream", f"{run}/cp").awaitTermination()
     both = spark.read.parquet(f"{run}/in/0", f"{run}/in/1")
     _, snap = refresh_warehouse(spark, first, both, rules, root)
-    streamed = _rows(streams.current_fact(spark, f"{run}/stream"))
+    streamed = _rows(FactStore(spark, f"{run}/stream", rules).current())
     assert streamed == _rows(snap.read(spark, "fact"))
     assert "99000002" in str(streamed) and "99000001" not in str(streamed)

@@ -26,26 +26,37 @@ _WIDTH = 12
 
 
 class KeyedTable:
-    """A table under ``root`` whose rows are replaced by key. A key may have several rows."""
+    """A table under ``root`` whose rows are replaced by key. A key may have several rows.
+
+    An instance knows the versions that were there when it first looked, and
+    its own. Readers open a new one to see later versions.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
         self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
+        self._log: list[tuple[str, str, str]] | None = None
+
+    def _records(self) -> list[tuple[str, str, str]]:
+        """Id, kind and folder of each version, in order."""
+        if self._log is None:
+            try:
+                log = self.spark.read.parquet(f"{self.root}/{PUBLICATIONS}/*")
+                self._log = [tuple(r) for r in log.select("snapshot_id", "kind", "location").collect()]
+            except AnalysisException:
+                self._log = []
+        return sorted(self._log)
 
     def _versions(self, before: int | None) -> tuple[tuple[int, str] | None, dict[int, str]]:
-        """The newest base and the changes after it, by version. The log has one row for each version."""
-        try:
-            log = self.spark.read.parquet(f"{self.root}/{PUBLICATIONS}/*").select("snapshot_id", "kind", "location").collect()
-        except AnalysisException:
-            return None, {}
+        """The newest base and the changes after it, by version."""
         base, changes = None, {}
-        for row in sorted(log):
-            version = int(row["snapshot_id"][:_WIDTH])
+        for name, kind, location in self._records():
+            version = int(name[:_WIDTH])
             if before is not None and version >= before:
                 break
-            if row["kind"] == "base":
-                base = version, row["location"]
+            if kind == "base":
+                base = version, location
             else:
-                changes[version] = row["location"]
+                changes[version] = location
         return base, {v: x for v, x in changes.items() if base and v > base[0]}
 
     def version(self) -> int | None:
@@ -68,7 +79,9 @@ class KeyedTable:
     def _add(self, df: DataFrame, version: int, kind: str) -> DataFrame:
         name = f"{version:0{_WIDTH}d}-{uuid.uuid4().hex[:8]}"
         path = write_table(df, f"{self.root}/versions/{name}")
+        self._records()
         publish(self.spark, self.root, name, path, kind=kind)
+        self._log.append((name, kind, path))
         return self.spark.read.parquet(path)
 
     def replace(self, df: DataFrame, version: int = 0) -> DataFrame:

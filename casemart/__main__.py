@@ -5,8 +5,8 @@
 
 The folder holds the ``incident_reports``, ``report_updates`` and
 ``category_rules`` Parquet tables. The job's result is shown, written as
-Parquet to ``--output`` (a new path), or only counted. A job that reports
-data checks ends with status 1 when one fails.
+Parquet to ``--output`` (a new path), or only counted. A job that runs data
+checks prints those that fail, and then ends with status 1.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import inspect
 import sys
 
 from casemart import jobs
+from casemart.operators.checks import note_failures
 from casemart.session import get_session
 
 
@@ -49,7 +50,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.job} {'needs' if 'feed_csv' in takes else 'does not take'} --feed-csv")
     shared = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = get_session(app=f"casemart-{args.job}", master=args.master, extra=shared)
-    result = job(spark, args.folder, **{k: v for k, v in (("root", args.root), ("feed_csv", args.feed_csv)) if v})
+    failed: list[str] = []
+    given = {"root": args.root, "feed_csv": args.feed_csv}
+    result = job(spark, args.folder, **{k: v for k, v in given.items() if v}, **({"failed": failed} if "failed" in takes else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show:
@@ -57,12 +60,10 @@ def main(argv: list[str] | None = None) -> int:
     if not args.output and not args.show:
         print(f"{args.job}: {result.count()} rows")
     if "passed" in result.columns:
-        # A report of checks has one row for each check.
-        failed = result.where("not passed").collect()
-        for row in failed:
-            print(f"failed: {row['relation']} {row['check']} {row['columns']}: {row['failures']}")
-        return int(bool(failed))
-    return 0
+        note_failures(result, failed)
+    for check in failed:
+        print(f"failed: {check}")
+    return int(bool(failed))
 
 
 if __name__ == "__main__":

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.operators.checks import check_report
+from casemart.operators.checks import check_report, note_failures
 from casemart.operators.lookup import CategoryRules, prepare_rules
 from casemart.plans import analytics, models, profiling
 from casemart.plans.changes import change_batch as build_change_batch
@@ -31,13 +31,13 @@ from casemart.plans.quality import fact_checks
 from casemart.plans.quality import validate_staging as build_staging_checks
 from casemart.plans.staging import stage_incidents as build_staging
 from casemart.plans.staging import staging_rejects as build_rejects
-from casemart.plans.warehouse import Snapshot, first_fact_build, newest_line_versions
+from casemart.plans.warehouse import Snapshot, first_fact_build, newest_line_versions, publish_build
 from casemart.plans.warehouse import build_warehouse as run_build
 from casemart.plans.warehouse import refresh_warehouse as run_refresh
 from casemart.schemas import FEED_SCHEMA, MART_SCHEMA
 from casemart.sources.csv import read_csv_typed, write_csv
 from casemart.sources.feed import read_delivery, read_feed, read_feed_csv, read_rules, table_path
-from casemart.sources.store import publish, published_location, run_folder, write_table
+from casemart.sources.store import published_location, replace_table, run_folder, table_root, write_table
 from casemart.streaming import jobs as streams
 
 
@@ -99,20 +99,27 @@ def _star(spark: SparkSession, folder: str):
 # Layers ------------------------------------------------------------------
 
 
-def land_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the raw feed unchanged as the landing table (a new snapshot per run)."""
-    path = write_table(_feed(spark, folder), f"{run_folder(spark, 'landing')}/landing")
-    return spark.read.parquet(path)
+def land_reports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the raw feed unchanged as the landing table, in place of the one before.
+
+    Readers find it as ``casemart_landing``. ``root`` is the table's lasting
+    folder, by default one under the shared folder.
+    """
+    return replace_table(_feed(spark, folder), root or table_root(spark, "landing"), "landing")
 
 
 def stage_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return _staged(spark, folder)
 
 
-def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine dropped raw lines with their reason, stored beside staging."""
-    path = write_table(build_rejects(_feed(spark, folder)), f"{run_folder(spark, 'staging')}/staging_rejects")
-    return spark.read.parquet(path)
+def staging_rejects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store staging, and beside it the dropped raw lines with their reason.
+
+    Each takes the place of the table before. ``root`` is as in ``land_reports``.
+    """
+    root = root or table_root(spark, "staging")
+    replace_table(_staged(spark, folder), f"{root}/staged", "staging")
+    return replace_table(build_rejects(_feed(spark, folder)), f"{root}/rejected", "staging_rejects")
 
 
 def latest_offenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,11 +144,14 @@ def fact_offenses(spark: SparkSession, folder: str) -> DataFrame:
     return snap.read(spark, "fact")
 
 
-def reporting_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat 2022+ extract, stored whole and delivered in its order."""
+def reporting_mart(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The flat 2022+ extract, delivered in its order and stored in place of the one before.
+
+    ``root`` is as in ``land_reports``.
+    """
     latest, offenses, places, resolutions, fact = _star(spark, folder)
-    path = write_table(build_mart(fact, offenses, places, resolutions), f"{run_folder(spark, 'mart')}/mart")
-    return mart_order(spark.read.parquet(path))
+    mart = build_mart(fact, offenses, places, resolutions)
+    return mart_order(replace_table(mart, root or table_root(spark, "mart"), "mart"))
 
 
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,33 +176,36 @@ def build_warehouse(spark: SparkSession, folder: str, root: str | None = None) -
 
 
 def build_from_csv(
-    spark: SparkSession, folder: str, feed_csv: str, root: str | None = None, line_breaks: bool = True
+    spark: SparkSession, folder: str, feed_csv: str, root: str | None = None, line_breaks: bool = True, failed: list[str] | None = None
 ) -> DataFrame:
     """Full build from the feed's published CSV files at ``feed_csv``; returns the fact.
 
     ``folder`` holds the category rules. See ``build_warehouse`` for ``root``
-    and for what readers get, and ``read_feed_csv`` for ``line_breaks`` and
-    what the files may look like.
+    and for what readers get, ``read_feed_csv`` for ``line_breaks`` and
+    what the files may look like, and ``refresh_warehouse`` for ``failed``.
     """
     feed = read_feed_csv(spark, feed_csv, line_breaks)
-    _, snap = run_build(spark, feed, _rules(spark, folder), root or run_folder(spark, "warehouse"))
+    checks, snap = run_build(spark, feed, _rules(spark, folder), root or run_folder(spark, "warehouse"))
+    note_failures(checks, failed)
     return snap.read(spark, "fact")
 
 
-def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None, failed: list[str] | None = None) -> DataFrame:
     """Take the delivery into the warehouse at ``root`` and return its refreshed mart.
 
     An empty root first gets a build of the feed, published whatever its
     checks say. The refreshed tables are published together if all checks
-    pass; else readers keep the old ones.
+    pass; else readers keep the old ones, and the checks that failed are
+    added to ``failed``, so that the caller can end as a failed run.
     """
     root, rules = root or run_folder(spark, "warehouse"), _rules(spark, folder)
     location = published_location(spark, root)
     if location is None:
         _, first = run_build(spark, _feed(spark, folder), rules, root, publish=False)
-        publish(spark, root, first.snapshot_id, first.location)
+        publish_build(spark, root, first)
         location = first.location
-    _, snap = run_refresh(spark, Snapshot.at(location), _updates(spark, folder), rules, root)
+    checks, snap = run_refresh(spark, Snapshot.at(location), _updates(spark, folder), rules, root)
+    note_failures(checks, failed)
     return mart_order(snap.read(spark, "mart"))
 
 

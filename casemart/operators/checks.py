@@ -68,3 +68,9 @@ def check_report(parts: Sequence[DataFrame]) -> DataFrame:
     """Stack check rows and add ``passed``."""
     stacked = reduce(DataFrame.unionByName, parts)
     return stacked.withColumn("passed", F.col("failures") == 0)
+
+
+def note_failures(checks: DataFrame, failed: list[str] | None) -> None:
+    """Add a line for each failed check to ``failed``."""
+    if failed is not None:  # one row for each check
+        failed += [f"{r['relation']} {r['check']} {r['columns']}: {r['failures']}" for r in checks.where("not passed").collect()]

@@ -26,7 +26,7 @@ from casemart.plans.latest import latest_offenses
 from casemart.plans.quality import warehouse_checks
 from casemart.plans.staging import stage_incidents
 from casemart.schemas import FEED_COLUMNS, OFFENSE_KEY
-from casemart.sources.store import new_snapshot_id, publish, read_table, write_table
+from casemart.sources.store import build_path, create_views, new_snapshot_id, publish, read_table, write_table
 
 DIMENSIONS = ("dim_date", "dim_time", "dim_geo", "dim_offense", "dim_resolution")
 TABLES = ("landing", "staging", "latest") + DIMENSIONS + ("fact", "mart", "checks")
@@ -34,7 +34,7 @@ TABLES = ("landing", "staging", "latest") + DIMENSIONS + ("fact", "mart", "check
 
 @dataclass
 class Snapshot:
-    """The folder of one written build and the paths of its tables."""
+    """One written build and the paths of its tables. ``location`` is ``<root>/builds/<id>``."""
 
     snapshot_id: str
     location: str
@@ -42,12 +42,14 @@ class Snapshot:
 
     @classmethod
     def at(cls, location: str) -> "Snapshot":
-        """The snapshot stored in ``location`` (a folder of one build's tables)."""
+        """The build that a publication record names."""
         sid = location.rstrip("/").rsplit("/", 1)[-1]
-        return cls(sid, location, {name: f"{location}/{name}" for name in TABLES})
+        snap = cls(sid, location)
+        snap.tables = {name: snap.path(name) for name in TABLES}
+        return snap
 
     def path(self, name: str) -> str:
-        return f"{self.location}/{name}"
+        return build_path(self.location.rsplit("/builds/", 1)[0], name, self.snapshot_id)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return read_table(spark, self.tables[name])
@@ -143,12 +145,18 @@ def _all_checks(layers: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
     return warehouse_checks(layers["staged"], layers["latest"], {name: layers[name] for name in DIMENSIONS}, fact)
 
 
+def publish_build(spark: SparkSession, root: str, snap: Snapshot) -> None:
+    """Put all tables of a build before readers at once, under lasting names."""
+    publish(spark, root, snap.snapshot_id, snap.location)
+    create_views(spark, root, snap.tables)
+
+
 def _publish_if_passed(spark: SparkSession, root: str, snap: Snapshot, checks: DataFrame) -> DataFrame:
     # The check table holds one row per check, so this aggregate is one row.
     failed = checks.agg(F.count_if(~F.col("passed")).alias("n")).first()["n"]
     published = failed == 0
     if published:
-        publish(spark, root, snap.snapshot_id, snap.location)
+        publish_build(spark, root, snap)
     return checks.withColumn("published", F.lit(published))
 
 

@@ -3,7 +3,6 @@
 from casemart.sources.csv import cast_by_name, read_csv_text, read_csv_typed, write_csv
 from casemart.sources.feed import (
     conform,
-    feed_tables,
     header_to_column,
     read_delivery,
     read_feed,
@@ -12,11 +11,12 @@ from casemart.sources.feed import (
     table_path,
 )
 from casemart.sources.store import (
+    create_views,
     new_snapshot_id,
     publish,
     published_location,
     read_table,
-    register_views,
+    replace_table,
     run_folder,
     work_root,
     write_table,
@@ -25,7 +25,7 @@ from casemart.sources.store import (
 __all__ = [
     "cast_by_name",
     "conform",
-    "feed_tables",
+    "create_views",
     "header_to_column",
     "new_snapshot_id",
     "publish",
@@ -37,7 +37,7 @@ __all__ = [
     "read_feed_csv",
     "read_rules",
     "read_table",
-    "register_views",
+    "replace_table",
     "run_folder",
     "table_path",
     "work_root",

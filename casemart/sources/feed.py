@@ -94,11 +94,3 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """The category spelling rules."""
     return conform(spark.read.parquet(path), RULES_SCHEMA)
-
-
-def feed_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """``(incident_reports, category_rules)`` from a folder of tables."""
-    return (
-        read_feed(spark, table_path(folder, "incident_reports")),
-        read_rules(spark, table_path(folder, "category_rules")),
-    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,11 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def table_root(spark: SparkSession, name: str) -> str:
+    """The lasting folder of a table that a job of its own stores."""
+    return f"{work_root(spark)}/casemart/lasting/{name}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared root."""
     return f"{work_root(spark)}/casemart/{job}/{new_snapshot_id()}"
@@ -85,11 +91,31 @@ def published_location(spark: SparkSession, root: str) -> str | None:
     return None if row is None else row["location"]
 
 
+def build_path(root: str, name: str, snapshot_id: str) -> str:
+    """Where a build keeps a table: all builds of a table lie in one folder, told apart by ``build``."""
+    return f"{root}/tables/{name}/build={snapshot_id}"
+
 
-def register_views(spark: SparkSession, tables: dict[str, str], prefix: str = "") -> list[str]:
-    """Expose stored tables to SQL users as temporary views named after them."""
-    names = []
-    for name, path in tables.items():
-        spark.read.parquet(path).createOrReplaceTempView(f"{prefix}{name}")
-        names.append(f"{prefix}{name}")
-    return names
+def create_views(spark: SparkSession, root: str, names: Iterable[str], prefix: str = "casemart_") -> list[str]:
+    """Lasting names for the published tables under ``root``, in the session's catalog.
+
+    A view reads the newest publication record each time it is queried. So one
+    appended record moves all views to a new build at once, and the views
+    never change. ``prefix`` may name a database: ``"reports."``. With a shared
+    catalog such as a Hive metastore, every later session finds the names.
+    """
+    newest = f"SELECT max(snapshot_id) FROM parquet.`{root}/{PUBLICATIONS}/*`"
+    for name in names:
+        table = f"{root}/tables/{name}"
+        columns = ", ".join(f"`{c}`" for c in spark.read.parquet(table).columns if c != "build")
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS SELECT {columns} FROM parquet.`{table}` WHERE build = ({newest})")
+    return [f"{prefix}{name}" for name in names]
+
+
+def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Store ``df`` as the whole table ``name`` under ``root``, in place of what readers saw before."""
+    snapshot_id = new_snapshot_id()
+    path = write_table(df, build_path(root, name, snapshot_id))
+    publish(df.sparkSession, root, snapshot_id, path, kind="table")
+    create_views(df.sparkSession, root, [name])
+    return read_table(df.sparkSession, path)

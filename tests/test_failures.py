@@ -149,19 +149,32 @@ def test_failed_build_is_not_published_and_keeps_the_previous_one(spark, rules):
     assert published_location(spark, root) == good.location
 
 
-def test_published_build_is_queryable_as_views(spark, rules):
-    from casemart.plans.warehouse import Snapshot
-    from casemart.sources.store import register_views
-
+def test_published_tables_have_lasting_names(spark, rules):
+    """Another session reads the tables by name, before and after a refresh and a failed one."""
     root = run_folder(spark, "test-views")
-    build_warehouse(spark, golden_feed(spark), rules, root)
-    snap = Snapshot.at(published_location(spark, root))
-    names = register_views(spark, {k: v for k, v in snap.tables.items() if k in ("fact", "dim_offense", "mart")},
-                           prefix="golden_")
-    assert sorted(names) == ["golden_dim_offense", "golden_fact", "golden_mart"]
-    row = spark.sql(
-        "SELECT count(*) AS n FROM golden_fact f JOIN golden_dim_offense o ON f.offense_id = o.offense_id "
-        "WHERE o.offense_category_broad = 'Violent'"
-    ).collect()[0]
-    assert row["n"] == 8  # seven Robbery offenses and one Human Trafficking
-    assert spark.sql("SELECT count(*) FROM golden_mart").collect()[0][0] == 8
+    _, first = build_warehouse(spark, golden_feed(spark), rules, root)
+    reader = spark.newSession()
+
+    def read():
+        violent = reader.sql(
+            "SELECT count(*) FROM casemart_fact f JOIN casemart_dim_offense o ON f.offense_id = o.offense_id "
+            "WHERE o.offense_category_broad = 'Violent'").first()[0]
+        return violent, reader.table("casemart_mart").count(), reader.table("casemart_fact").columns == first.read(spark, "fact").columns
+
+    assert read() == (8, 8, True)  # seven Robbery offenses and one Human Trafficking
+    clone = dict(golden_rows()[7], row_id=999999001, incident_number="999999001", incident_code="9999", incident_category="Robbery")
+    _, second = refresh_warehouse(spark, first, _delivery(spark, [clone]), rules, root)
+    assert published_location(spark, root) == second.location
+    assert read() == (9, 9, True)
+    bad = dict(clone, row_id=999999002, incident_number="999999002", resolution="Pending")
+    refresh_warehouse(spark, second, _delivery(spark, [bad]), rules, root)
+    assert published_location(spark, root) == second.location
+    assert read() == (9, 9, True)
+
+
+def test_a_stored_table_is_replaced_as_a_whole(spark):
+    from casemart.sources.store import replace_table
+
+    root = run_folder(spark, "test-replace")
+    replace_table(spark.range(5), root, "numbers")
+    assert replace_table(spark.range(3), root, "numbers").count() == spark.newSession().table("casemart_numbers").count() == 3

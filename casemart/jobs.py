@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart.operators.checks import check_report, note_failures
 from casemart.operators.lookup import CategoryRules, prepare_rules
 from casemart.plans import analytics, models, profiling
+from casemart.plans.case_sketches import add_cases, has_summaries
+from casemart.plans.case_sketches import rolling_case_counts as count_rolling_cases
 from casemart.plans.changes import change_batch as build_change_batch
 from casemart.plans.changes import offense_changes
 from casemart.plans.dimensions import dim_geo as build_dim_geo
@@ -27,6 +29,7 @@ from casemart.plans.history import resolution_cohorts as build_cohorts
 from casemart.plans.history import resolution_transitions as build_transitions
 from casemart.plans.latest import dedup_tiebreak_counts as build_tiebreaks
 from casemart.plans.latest import latest_offenses as build_latest
+from casemart.plans.near_repeats import near_repeats as build_near_repeats
 from casemart.plans.quality import fact_checks
 from casemart.plans.quality import validate_staging as build_staging_checks
 from casemart.plans.staging import stage_incidents as build_staging
@@ -533,6 +536,24 @@ def weekly_spike_scores(spark, folder):
     return analytics.weekly_spike_scores(_latest(spark, folder), _rules(spark, folder))
 
 
+def near_repeat_burglaries(spark, folder):
+    """For each burglary, the cases with another within 200 metres and two weeks after it."""
+    return build_near_repeats(_stored_latest(spark, folder, _rules(spark, folder)))
+
+
+def rolling_case_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Approximate cases of each trailing year, per district and citywide, from summaries at ``root``.
+
+    An empty root first gets the summaries of the feed. Then the delivery
+    adds its own.
+    """
+    root, rules = root or run_folder(spark, "case_sketches"), _rules(spark, folder)
+    if not has_summaries(spark, root):
+        add_cases(_staged(spark, folder), root)
+    add_cases(build_staging(_updates(spark, folder), rules), root)
+    return count_rolling_cases(spark, root)
+
+
 def resolution_transitions(spark, folder):
     """Moves between resolution states over the merged history of reports and deliveries."""
     rules = _rules(spark, folder)

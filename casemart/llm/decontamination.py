@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.llm.storage import stored
 from casemart.llm.text import LOWER, Block, Words, map_blocks, range_hashes, words
 
 WINDOW = 10
-#: Bytes of benchmark text that one automaton may hold; it is sent to every task.
-MAX_BENCHMARK_BYTES = 256 << 20
+#: Bytes of benchmark text that one automaton holds; it is sent to every task and takes about 110 times as much memory.
+PART_BYTES = 2 << 20
 
 #: Bytes of a normalised word: digits, lower-case letters and all beyond ASCII.
 PLAIN_WORD_BYTES = np.zeros(256, bool)
@@ -161,13 +162,54 @@ class BenchmarkSearch:
         return found, hit, items
 
 
-def benchmark_search(benchmark: DataFrame, id: str = "item_id", text: str = "text") -> BenchmarkSearch:
-    """Build the automaton; a benchmark over ``MAX_BENCHMARK_BYTES`` is refused, to be searched in parts."""
-    size = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; search at most {MAX_BENCHMARK_BYTES} at a time")
-    rows = benchmark.where(F.col(text).isNotNull()).select(F.col(id).cast("string"), text).distinct().collect()
-    return BenchmarkSearch(sorted((r[0] or "", r[1]) for r in rows))
+class Searched:
+    """Documents searched for all parts of a benchmark but the last, and the automaton of that one.
+
+    Items are dealt over as many parts as keep an automaton small. Each part
+    but the last takes a pass of its own over the documents, which notes in two
+    more columns the words hit and the items found.
+    """
+
+    def __init__(self, docs: DataFrame, benchmark: DataFrame, text: str):
+        self.columns = list(docs.columns)
+        self.notes = ["hit_words", "found_items"]
+        while set(map(str.lower, self.columns)) & set(self.notes):
+            self.notes = [f"{name}_" for name in self.notes]
+        size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        parts = max(1, -(-size // PART_BYTES))
+        part = F.pmod(F.xxhash64(F.col("item_id").cast("string"), "text"), F.lit(parts))
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+        for k in range(parts):
+            rows = benchmark.where((part == k) & F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text").distinct().collect()
+            self.search = docs.sparkSession.sparkContext.broadcast(BenchmarkSearch(sorted((r[0] or "", r[1]) for r in rows)))
+            if k < parts - 1:
+                noted = f"{schema}, {self.notes[0]} binary, {self.notes[1]} array<string>"
+                docs = stored(map_blocks(docs, self._pass(), noted, tuple(docs.columns), text), "searched")
+        self.docs = docs
+
+    def _pass(self):
+        search, notes, count = self.search, self.notes, len(self.columns)
+
+        def work(block: Block) -> pa.RecordBatch:
+            found, hit, items = all_hits(search.value, block, notes)
+            bits = [np.packbits(hit[a:b]).tobytes() for a, b in zip(found.first[:-1], found.first[1:], strict=True)]
+            return pa.RecordBatch.from_arrays(
+                [*block.rows.columns[:count], pa.array(bits, pa.binary()), pa.array([sorted(x) for x in items], pa.list_(pa.string()))],
+                [*block.rows.schema.names[:count], *notes])
+
+        return work
+
+
+def all_hits(search: BenchmarkSearch, block: Block, notes: list[str]) -> tuple[Words, np.ndarray, list[set[str]]]:
+    """What ``search`` finds in a block, with what earlier passes have noted."""
+    found, hit, items = search(block)
+    if notes[0] in block.rows.schema.names:
+        bits, names = (block.column(name).to_pylist() for name in notes)
+        for i in np.flatnonzero([bool(x) for x in names]).tolist():
+            a, b = found.first[i], found.first[i + 1]
+            hit[a:b] |= np.unpackbits(np.frombuffer(bits[i], np.uint8), count=b - a).astype(bool)
+            items[i] |= set(names[i])
+    return found, hit, items
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -175,12 +217,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id
 
     ``items_sha256`` is the digest of the items' ids, sorted as strings and
     joined by commas. Null and empty texts have no words and no hits, and so
-    have items without words. Repeated rows are searched each.
+    have items without words. Repeated rows are searched each. A large
+    benchmark is searched in parts.
     """
-    search = docs.sparkSession.sparkContext.broadcast(benchmark_search(benchmark))
+    searched = Searched(docs.select(id, text), benchmark, text)
+    search, notes = searched.search, searched.notes
 
     def work(block: Block) -> pa.RecordBatch:
-        found, hit, items = search.value(block)
+        found, hit, items = all_hits(search.value, block, notes)
         hits = np.bincount(found.documents[hit], minlength=len(block))
         digests = [hashlib.sha256(",".join(sorted(x)).encode()).hexdigest() for x in items]
         return pa.RecordBatch.from_arrays(
@@ -190,7 +234,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id
 
     kind = docs.schema[id].dataType.simpleString()
     schema = f"doc_id {kind}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
-    return map_blocks(docs, work, schema, (id, text), text)
+    return map_blocks(searched.docs, work, schema, tuple(searched.docs.columns), text)
 
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, max_coverage: float = 0.5, text: str = "text") -> DataFrame:
@@ -200,11 +244,11 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, max_coverage: f
     than ``max_coverage`` of their words hit are dropped. All other columns and
     all documents without a hit stay as they are, null texts too.
     """
-    search = docs.sparkSession.sparkContext.broadcast(benchmark_search(benchmark))
-    place = docs.columns.index(text)
+    searched = Searched(docs, benchmark, text)
+    search, notes, place, count = searched.search, searched.notes, docs.columns.index(text), len(docs.columns)
 
     def work(block: Block) -> pa.RecordBatch:
-        found, hit, _ = search.value(block)
+        found, hit, _ = all_hits(search.value, block, notes)
         hits = np.bincount(found.documents[hit], minlength=len(block))
         texts = block.rows.column(place)
         if hits.any():
@@ -219,7 +263,7 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, max_coverage: f
                 new[i] = np.concatenate([*kept, block.data[at : block.ends[i]]]).tobytes().decode("utf-8", "replace")
             texts = pa.array(new, texts.type)
         rows = pa.RecordBatch.from_arrays(
-            [texts if k == place else c for k, c in enumerate(block.rows.columns)], schema=block.rows.schema)
+            [texts if k == place else c for k, c in enumerate(block.rows.columns[:count])], block.rows.schema.names[:count])
         return rows.filter(pa.array(hits <= max_coverage * found.counts))
 
-    return map_blocks(docs, work, docs.schema, tuple(docs.columns), text)
+    return map_blocks(searched.docs, work, docs.schema, tuple(searched.docs.columns), text)

@@ -124,6 +124,19 @@ def test_benchmark_text_is_found_and_removed(spark, docs):
     assert find_benchmark_text(cleaned, benchmark).where("contaminated").isEmpty()
 
 
+def test_a_benchmark_in_parts_gives_the_same_rows(spark, docs, monkeypatch):
+    from casemart.llm import decontamination
+
+    texts = [r["text"] for r in docs.collect() if r["text"] and len(r["text"].split()) > 20]
+    items = [(f"i{n}", " ".join(t.split()[n % 7 : n % 7 + 12])) for n, t in enumerate(texts)] + [("i0", "one two"), (None, "two three"), ("z", None)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    clashing = docs.withColumn("hit_words", docs["id"])
+    whole = [sorted(map(str, f(clashing, benchmark).collect())) for f in (find_benchmark_text, remove_benchmark_text)]
+    monkeypatch.setattr(decontamination, "PART_BYTES", 400)
+    parts = [sorted(map(str, f(clashing, benchmark).collect())) for f in (find_benchmark_text, remove_benchmark_text)]
+    assert parts == whole and "n_items=2" in str(whole[0])
+
+
 def test_packing_returns_every_token_once(docs):
     from tokenizers import Tokenizer
 

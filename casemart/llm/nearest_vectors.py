@@ -147,6 +147,26 @@ def _found(rows: list[np.ndarray]) -> pa.RecordBatch:
 FOUND = "query long, member long, score double"
 
 
+def _as_lists(rows: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows sorted by query as one row per query, which travels as one."""
+    query, first = np.unique(rows[0], return_index=True)
+    ends = pa.array(np.append(first, len(rows[0])), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(query), *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in rows[1:])], ["query", "members", "scores"])
+
+
+def _merged(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """The best of all lists of each query."""
+    rows, size = [], 0
+    for batch in batches:
+        lists = batch.column(1)
+        rows.append([np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy()), lists.flatten().to_numpy(), batch.column(2).flatten().to_numpy()])
+        size += len(rows[-1][0])
+        if size > PENDING:
+            rows, size = [_best(rows, count)], 0
+    yield _found(_best(rows, count))
+
+
 def _neighbour_distance(members: DataFrame, queries: DataFrame, dims: int, longest: float, count: int) -> float:
     """Distance, for vectors of length 1, within which most queries have ``count`` neighbours.
 
@@ -250,18 +270,17 @@ def nearest_vectors(
                     found.append(_compare((ids[a:b], rows[a:b]), members[0], count + 1))
                     size += len(found[-1][0])
                 if size > PENDING:
-                    found = [_best(found, count + 1)]
-                    yield _found(found.pop())
-                    size = 0
+                    yield _as_lists(_best(found, count + 1))
+                    found, size = [], 0
         if found:
-            yield _found(_best(found, count + 1))
+            yield _as_lists(_best(found, count + 1))
 
-    near = meeting.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "is_query").mapInArrow(search, FOUND)
-    near = near.groupBy("query", "member").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "member")
-    near = stored(near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count + 1).drop("rank"), "near_vectors")
+    lists = meeting.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "is_query").mapInArrow(
+        search, "query long, members array<bigint>, scores array<double>")
+    near = stored(lists.repartition("query").mapInArrow(lambda batches: _merged(batches, count + 1), FOUND), "near_vectors")
 
     # From distinct vectors back to all ids that have them.
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "member")
     near = near.join(members.select(F.col("id").alias("member"), "ids"), "member").select("query", F.explode("ids").alias("member"), "score")
     near = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count + 1).drop("rank")
     asked = clean.where("is_query").select(F.col("id").alias("query_id"), "vector").distinct()

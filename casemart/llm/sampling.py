@@ -27,5 +27,6 @@ def sample_rows(docs: DataFrame, rows: int, id: str = "doc_id", group: str | Non
     place = F.row_number().over(Window.partitionBy("of_group").orderBy("h"))
     firsts = docs.select(F.col(group).alias("of_group"), order.alias("h")).withColumn("place", place).where(F.col("place") <= least)
     lasts = firsts.groupBy("of_group").agg(F.max("h").alias("last_of_group")).where(F.col("last_of_group") > last)
-    marked = docs.join(F.broadcast(lasts), F.col(group) == F.col("of_group"), "left")  # one row for each group
-    return marked.where(order <= F.coalesce("last_of_group", F.lit(last))).select(*docs.columns)
+    lasts = F.broadcast(lasts)  # one row for each group
+    marked = docs.join(lasts, docs[group] == lasts["of_group"], "left")
+    return marked.where(order <= F.coalesce(lasts["last_of_group"], F.lit(last))).select(*[docs[c] for c in docs.columns])

@@ -96,7 +96,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id: str = "doc_id",
     told = docs.select(id).join(marks, F.col(id) == F.col("marked")).select(id, "mark")
     prior = told.agg(F.avg((F.col("mark") == 1).cast("double"))).first()[0] or 0.0
     toxic_ids = sample_rows(told.where("mark = 1"), TOXIC_ROWS, id).select(F.col(id).alias("marked"))
-    toxic = docs.join(F.broadcast(toxic_ids.distinct()), F.col(id) == F.col("marked"), "left_semi")  # at most TOXIC_ROWS ids
+    toxic = docs.select(id, text).join(F.broadcast(toxic_ids.distinct()), F.col(id) == F.col("marked"), "left_semi")  # at most TOXIC_ROWS ids
     sets = []
     for rows in (toxic, sample_rows(docs, UNLABELLED_ROWS, id)):
         found = map_blocks(rows, work, "id string, found binary", (id, text), text).collect()

@@ -15,6 +15,7 @@ from casemart.operators.lookup import CategoryRules, prepare_rules
 from casemart.plans import analytics, models, profiling
 from casemart.plans.case_sketches import add_cases, has_summaries
 from casemart.plans.case_sketches import rolling_case_counts as count_rolling_cases
+from casemart.plans.change_points import weekly_change_points as find_change_points
 from casemart.plans.changes import change_batch as build_change_batch
 from casemart.plans.changes import offense_changes
 from casemart.plans.dimensions import dim_geo as build_dim_geo
@@ -541,6 +542,12 @@ def near_repeat_burglaries(spark, folder):
     return build_near_repeats(_stored_latest(spark, folder, _rules(spark, folder)))
 
 
+def weekly_change_points(spark, folder):
+    """When a district's weekly offenses of a broad group moved to a lasting new level."""
+    rules = _rules(spark, folder)
+    return find_change_points(_stored_latest(spark, folder, rules), rules)
+
+
 def rolling_case_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Approximate cases of each trailing year, per district and citywide, from summaries at ``root``.
 

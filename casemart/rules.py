@@ -39,7 +39,7 @@ NIGHT_BUCKET = "Night"
 BUCKET_ORDER = ("Morning", "Afternoon", "Evening", "Night")
 
 # Text that stands in for NULL inside a hashed surrogate key.
-NULL_KEY_SENTINEL = "_dbt_utils_surrogate_key_null_"
+NULL_KEY_SENTINEL = "<null>"
 
 # Separator between values inside a hashed surrogate key.
 KEY_SEPARATOR = "-"

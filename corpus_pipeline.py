@@ -23,7 +23,7 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop documents by id. Documents without an id stay."""
-    return docs.join(stored(ids.toDF("dropped_id"), "dropped"), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return docs.join(stored(ids.toDF("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def _measured(docs: DataFrame) -> DataFrame:

@@ -170,6 +170,7 @@ def map_blocks(
                 made = work(block)
                 if made is not None:
                     yield made
+        pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
     return docs.select(*columns).mapInArrow(run, schema)
 

@@ -4,6 +4,9 @@ a group limit around the dedup shuffle, broadcast rule lookups, pushed filters."
 from __future__ import annotations
 
 from casemart import jobs
+from casemart.plans.history import resolution_transitions
+from casemart.plans.latest import latest_offenses
+from casemart.plans.near_repeats import near_repeats
 
 
 def _plan(df) -> str:
@@ -25,8 +28,9 @@ def test_staging_pushes_filters_to_the_scan(spark, data_root):
 
 def test_reports_stay_in_the_jvm(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    for job in (jobs.top_categories, jobs.case_rollup, jobs.reporting_mart, jobs.offense_resolution_history):
-        plan = _plan(job(spark, folder))
+    staged = jobs.stage_incidents(spark, folder)
+    for df in (jobs.top_categories(spark, folder), jobs.case_rollup(spark, folder), resolution_transitions(staged), near_repeats(latest_offenses(staged))):
+        plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 

@@ -11,10 +11,9 @@ tokens, so a text's count is the sum along its path.
 
 Transitions are compiled when first needed and kept for the life of the
 Python worker. Chunks of text run side by side in numpy. A chunk maps the
-state it is entered in to the state it is left in and a token count; chunks
-start over at word borders, where the state is known, and only the chunks of
-overlong words have to be composed, by running those again whose entry state
-turned out different.
+state it is entered in to the state it is left in and a token count. Chunks
+start over at word borders, where the state is known. Only overlong words are
+several chunks, whose state maps are composed by a parallel prefix scan.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from casemart.llm.text import Block, map_blocks
+from casemart.llm.text import Block, map_blocks, mix, range_hashes
 
 SPACE = 32
 MARK = "▁"  # stands for a blank in the vocabulary
@@ -36,6 +35,7 @@ FOLLOWERS = 40
 #: Beyond so many transitions the machine starts anew, which bounds its memory.
 MAX_TRANSITIONS = 4_000_000
 _SHIFT = np.int64(6)
+_STATE = np.int64((1 << 32) - 1)
 
 
 class TokenCounter:
@@ -49,12 +49,12 @@ class TokenCounter:
             for k in range(1, len(piece)):
                 self.longer[piece[:k]].append(piece)
         self.characters = {c for c in self.pieces if len(c) == 1}
-        self.borders: dict[tuple[str, str], bool] = {}
-        self.classes: dict[tuple[str, str], tuple[str, ...]] = {}
         self.reset()
 
     def reset(self) -> None:
         """Forget all states and transitions."""
+        self.borders: dict[tuple[str, str], bool] = {}
+        self.classes: dict[tuple[str, str], tuple[str, ...]] = {}
         self.numbers: dict[tuple, int] = {}
         self.states: list[tuple] = []
         self.size = 1 << 16
@@ -177,11 +177,60 @@ class TokenCounter:
         exits[order], tokens[order] = states, counts
         return exits, tokens
 
+    def state_maps(self, text: np.ndarray, low: np.ndarray, high: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Sorted (chunk, entry state) in one number, and for each the exit state and token count.
+
+        Chunk ``after[i]`` comes right behind ``before[i]`` somewhere; ``before``
+        is sorted. A chunk's map has the start state and all states that the
+        chunks before it can be left in.
+        """
+        new = (np.arange(len(low)) << 32) | self.start
+        keys = exits = tokens = np.zeros(0, np.int64)
+        while len(new):
+            chunks = new >> 32
+            left, n = self.run(text, low[chunks], high[chunks], new & _STATE)
+            keys, exits, tokens = np.append(keys, new), np.append(exits, left), np.append(tokens, n)
+            first, last = np.searchsorted(before, chunks), np.searchsorted(before, chunks, "right")
+            times = last - first
+            behind = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+            new = np.setdiff1d((after[behind] << 32) | np.repeat(left, times), keys)
+        order = np.argsort(keys)
+        return keys[order], exits[order], tokens[order]
+
+    def compose(self, text: np.ndarray, low: np.ndarray, high: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Tokens of each chunk of overlong words; ``at`` is a chunk's number in its word.
+
+        Equal chunks share a state map. Each entry of a chunk's map points to the
+        entry of the next chunk's map that it leads to. Pointers are doubled, so
+        that they span 1, 2, 4, ... chunks, and each chunk is reached from the
+        start of its word by the spans that add up to its number.
+        """
+        _, sample, chunk = np.unique(range_hashes(mix(text), low, high), return_index=True, return_inverse=True)
+        later = np.flatnonzero(at > 0)
+        pairs = np.unique((chunk[later - 1] << 32) | chunk[later])
+        keys, exits, tokens = self.state_maps(text, low[sample], high[sample], pairs >> 32, pairs & _STATE)
+        first = np.searchsorted(keys >> 32, np.arange(len(sample) + 1))
+        sizes = np.diff(first)[chunk]
+        base = np.cumsum(sizes) - sizes
+        owner = np.repeat(np.arange(len(chunk)), sizes)
+        entry = np.arange(len(owner)) + (first[chunk] - base)[owner]
+        leads = np.arange(len(owner))
+        goes_on = np.flatnonzero(np.append(at[1:] > 0, False)[owner])
+        then = owner[goes_on] + 1
+        leads[goes_on] = np.searchsorted(keys, (chunk[then] << 32) | exits[entry[goes_on]]) + (base - first[chunk])[then]
+        word = np.arange(len(chunk)) - at
+        reached = (np.searchsorted(keys, (chunk << 32) | self.start) + base - first[chunk])[word]
+        for bit in range(int(at.max()).bit_length()):
+            far = np.flatnonzero(at >> bit & 1)
+            reached[far] = leads[reached[far]]
+            leads = leads[leads]
+        return tokens[entry[reached]]
+
     def count(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Tokens of each text; ``text`` has code points, with a blank before each text."""
         if self.filled > MAX_TRANSITIONS:
             self.reset()
-        blank = text == SPACE
+        blank = (text == SPACE) | (text == ord(MARK))
         head = np.zeros(len(text) + 1, bool)
         head[1:-1] = blank[1:] & ~blank[:-1]
         head[starts - 1] = True
@@ -195,13 +244,11 @@ class TokenCounter:
         high = np.minimum(low + CHUNK_CHARACTERS, np.repeat(words + lengths, parts))
         marked = text.astype(np.int64)
         marked[blank] = ord(MARK)
-        entry = np.full(len(low), self.start, np.int64)
-        exits, tokens = self.run(marked, low, high, entry)
-        later = np.flatnonzero(at > 0)
-        while len(later := later[entry[later] != exits[later - 1]]):
-            entry[later] = exits[later - 1]
-            exits[later], tokens[later] = self.run(marked, low[later], high[later], entry[later])
-            later = np.flatnonzero(at > 0)
+        tokens = np.zeros(len(low), np.int64)
+        whole = np.repeat(parts == 1, parts)
+        tokens[whole] = self.run(marked, low[whole], high[whole], np.full(whole.sum(), self.start))[1]
+        if not whole.all():
+            tokens[~whole] = self.compose(marked, low[~whole], high[~whole], at[~whole])
         sums = np.append(0, np.cumsum(tokens))
         totals = sums[np.searchsorted(low, ends)] - sums[np.searchsorted(low, starts - 1)]
         return np.where(ends > starts, totals, 0)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm.storage import stored
-from casemart.llm.text import LOWER, Block, blocks, map_blocks, range_hashes, words
+from casemart.llm.text import LOWER, NEWLINE, Block, blocks, map_blocks, range_hashes, words
 
 ORDER = 5
 _GRAM_BITS = 8 * (ORDER + 1)
@@ -31,11 +31,7 @@ _GRAM_BITS = 8 * (ORDER + 1)
 _SLOT_BITS = 22
 #: Words whose counts every task gets.
 FREQUENT_WORDS = 1 << 17
-BORDER = 0  # before and after each text; within a text, byte 0 counts as byte 1
-_WORD_BYTES = np.ones(256, bool)
-_WORD_BYTES[[BORDER, 32, *range(9, 14)]] = False
-
-
+BORDER = 0  # before and after each text; within a text, byte 0 counts as byte 1 in contexts
 _TEXT_BYTES = np.maximum(np.arange(256, dtype=np.uint8), 1)
 
 
@@ -186,8 +182,9 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _hashed_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    lowered = LOWER[_symbols(block)]
-    found = words(block, _WORD_BYTES, lowered)
+    lowered = LOWER[block.data]
+    lowered[np.append(block.starts - 1, len(lowered) - 1)] = NEWLINE
+    found = words(block, data=lowered)
     return found, range_hashes(lowered, found.starts, found.ends)
 
 

@@ -1,14 +1,14 @@
-"""Remove sentences and lines that an earlier document has already.
+"""Remove lines and paragraphs that an earlier document has already.
 
-A unit is a sentence, or a line where no sentence ends. Units are compared by
-digests of their lower-case words, so blanks and line breaks don't matter.
-Of equal units the first in order of document id and place stays.
+A unit is a line with a word. Units are compared by digests of their lower-case
+words, so other blanks don't matter. Of equal units the first in order of
+document id and place stays. No line is cut: it goes as a whole or stays.
 
-A short unit says too little by itself: "Thank you." may stand anywhere. It is
-compared together with the units after it, and with those before it, up to the
-least number of words. So it goes with a repeated passage or menu that it is
+A short line says too little by itself: "Thank you." may stand anywhere. It is
+compared together with the lines after it, and with those before it, up to the
+least number of words. So it goes with a repeated paragraph or menu that it is
 part of, and stays where it only happens to be the same. What is found again
-that way goes as a whole, since all units in it have stood before.
+that way goes as a whole, since all lines in it have stood before.
 """
 
 from __future__ import annotations
@@ -21,24 +21,22 @@ from pyspark.sql import functions as F
 from casemart.llm.storage import stored
 from casemart.llm.text import LOWER, NEWLINE, Block, map_blocks, mix, range_hashes, words
 
-MIN_WORDS = 6
-_END = np.zeros(256, bool)
-_END[list(b".!?")] = True
+#: Words that a line, or some lines in a row, must have to be compared.
+MIN_WORDS = 20
 
 
 def _units(block: Block, min_words: int) -> tuple[np.ndarray, ...]:
-    """Start, end and document of each unit, and what is compared: first and last unit, number within the document and digest.
+    """Start, end and document of each line, and what is compared: first and last line, number within the document and digest.
 
-    A long unit is compared by itself, a short one with the units after it and
+    A long line is compared by itself, a short one with the lines after it and
     with those before it.
     """
     lowered = LOWER[block.data]
     found = words(block)
     hashes = range_hashes(lowered, found.starts, found.ends)
     feeds = np.cumsum(block.data == NEWLINE)
-    last = _END[block.data[found.ends - 1]]
-    last[:-1] |= feeds[found.starts[1:]] != feeds[found.starts[:-1]]
-    last[-1:] = True
+    last = np.ones(len(found.starts), bool)
+    last[:-1] = feeds[found.starts[1:]] != feeds[found.starts[:-1]]
     high = np.flatnonzero(last) + 1
     low = np.append(0, high[:-1])[: len(high)]
     documents = found.documents[low]
@@ -63,7 +61,7 @@ def _units(block: Block, min_words: int) -> tuple[np.ndarray, ...]:
 
 
 def text_units(docs: DataFrame, min_words: int = MIN_WORDS, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Units, short ones with their neighbours up to ``min_words``: document, number in it, and a digest in two parts."""
+    """Lines, short ones with their neighbours up to ``min_words``: document, number in it, and a digest in two parts."""
 
     def work(block: Block) -> pa.RecordBatch:
         _, _, documents, first, _, number, one, two = _units(block, min_words)

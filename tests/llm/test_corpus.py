@@ -64,6 +64,20 @@ def test_tokens_equal_the_library(docs):
         (i, len(t.encode()), len(library.encode(t)), len(library.encode(t)) > 100) for i, t in texts.items()}
 
 
+def test_tokens_of_unbroken_texts_equal_the_library(spark):
+    import sentencepiece
+
+    file = jobs.tokenizer_file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=file)
+    own = random.Random(2)
+    texts = ["x\u2581  y", "\u2581", " \u2581a\u2581 b", "=" * 20_001, "ab" * 3000 + "=" * 977, "漢字かな交じり文を書く" * 400]
+    for letters in ("=-", "abcde", "the in\u2581on", "éß漢字かな=", "= \u2581a", "0123456789,."):
+        texts += ["".join(own.choice(letters) for _ in range(own.choice([3, 47, 49, 97, 700, 4000]))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["n_tokens"] for r in count_tokens(docs, file).collect()}
+    assert got == {i: len(library.encode(t)) for i, t in enumerate(texts)}
+
+
 def test_quality_counts(docs):
     for row in filter_quality(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
         words = WORD.findall(row["text"] or "")
@@ -186,22 +200,54 @@ def test_addresses_with_the_at_sign_spelt_out(spark):
 
 
 def test_repeated_text_keeps_the_first(spark):
-    shared = "the same long sentence stands in several texts here."
-    texts = [f"First of all. {shared} Then more.", f"{shared.upper()}\n\nnew words", None, "", f"é {shared}"]
+    shared = "the same long line stands in several texts here, and nobody would have written it twice by chance, would they? No."
+    texts = [f"First of all.\n{shared}\nThen more.", f"{shared.upper()}\n\nnew words", None, "", f"é\n  {shared}", f"It says: {shared}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r for r in remove_repeated_text(docs).collect()}
     assert got[0]["text"] == texts[0] and not got[0]["removed"]
     assert got[1]["text"] == "\n\nnew words" and got[1]["removed"][0].asDict() == {"start": 0, "end": len(shared)}
-    assert got[2]["text"] is None and got[3]["text"] == "" and got[4]["text"] == texts[4]
-
-
-def test_short_sentences_go_with_their_passage(spark):
-    passage = "It rained. The river rose over the old bridge again. We left. Nobody in town had seen such a flood. So it was."
+    assert got[2]["text"] is None and got[3]["text"] == "" and got[4]["text"] == "é\n  " and got[5]["text"] == texts[5]
+
+
+def _without_repeats(texts: dict, least: int) -> dict:
+    """Lines to remove from each text, by comparing all runs of lines as lists of words."""
+    found, firsts = [], {}
+    for doc, text in sorted(texts.items()):
+        lines = [(m.start(), WORD.findall(_lowered(m[0]))) for m in re.finditer("[^\n]+", text or "")]
+        lines = [(at, words) for at, words in lines if words]
+        for i, (_, own) in enumerate(lines):
+            runs = [(i, i + 1, "alone")] if len(own) >= least else []
+            if not runs:
+                count = lambda a, b: sum(len(words) for _, words in lines[a:b])
+                runs += [(i, k, "after") for k in range(i + 1, len(lines) + 1) if count(i, k) >= least][:1]
+                runs += [(k, i + 1, "before") for k in range(i, -1, -1) if count(k, i + 1) >= least][:1]
+            for a, b, side in runs:
+                key = side, *(w for _, words in lines[a:b] for w in words)
+                firsts.setdefault(key, (doc, i))
+                if firsts[key] != (doc, i):
+                    found += [(doc, at) for at, _ in lines[a:b]]
+    return {doc: sorted({at for d, at in found if d == doc}) for doc in texts}
+
+
+@pytest.mark.parametrize("least", [1, 4, 9])
+def test_repeated_text_equals_brute_force(spark, least):
+    own = random.Random(least)
+    # Made-up lines from few words, so that lines and runs of lines repeat often.
+    line = lambda: " ".join(own.choice(["a", "B", "b", "é"]) for _ in range(own.choice([0, 1, 2, 3, 5, 9])))
+    stock = [line() for _ in range(12)]
+    texts = {i: "\n".join(own.choice(stock) if own.random() < 0.7 else line() for _ in range(own.randrange(9))) for i in range(150)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: [x["start"] for x in r["removed"]] for r in remove_repeated_text(docs, least).collect()}
+    assert got == _without_repeats(texts, least) and any(got.values())
+
+
+def test_short_lines_go_with_their_passage(spark):
+    passage = "It rained.\nThe river rose over the old bridge again.\nWe left.\nNobody in town had seen such a flood.\nSo it was."
     menu = "Home\nAbout us\nContact\nNews and more"
     texts = [f"{menu}\nOne story of many that were told here.\n{passage}", f"{menu}\nAnother day began with quite different things.\n{passage}",
-             "We left. This text has nothing else that any other has. We left."]
+             "We left.\nThis text has nothing else that any other has.\nWe left."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r["doc_id"]: r["text"] for r in remove_repeated_text(docs).collect()}
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_text(docs, 6).collect()}
     assert got[0] == texts[0] and got[2] == texts[2]
     assert got[1].split() == "Another day began with quite different things.".split()
 
@@ -215,13 +261,13 @@ def test_word_scores(docs):
     counts, texts = Counter(), 0
     for row in rows:
         if row["doc_id"] % 3:
-            counts.update(WORD.findall(_lowered((row["text"] or "").replace("\x00", "\x01"))))
+            counts.update(WORD.findall(_lowered(row["text"] or "")))
             texts += 1
     size, kinds = sum(counts.values()) + texts, len(counts) + 1
     got = {r["doc_id"]: r for r in score_texts(docs, training).collect()}
     assert set(got) == {r["doc_id"] for r in rows}
     for row in rows:
-        words = WORD.findall(_lowered((row["text"] or "").replace("\x00", "\x01")))
+        words = WORD.findall(_lowered(row["text"] or ""))
         base = sum(math.log10((n + 1) / (size + kinds + 1)) for n in [*(counts[w] for w in words), texts])
         found = got[row["doc_id"]]
         assert found["n_tokens"] == len(words) + 1 and found["train_tokens"] == size

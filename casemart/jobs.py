@@ -18,6 +18,7 @@ from casemart.plans.case_sketches import rolling_case_counts as count_rolling_ca
 from casemart.plans.change_points import weekly_change_points as find_change_points
 from casemart.plans.changes import change_batch as build_change_batch
 from casemart.plans.changes import offense_changes
+from casemart.plans.code_sets import frequent_code_sets as find_code_sets
 from casemart.plans.dimensions import dim_geo as build_dim_geo
 from casemart.plans.dimensions import dim_offense as build_dim_offense
 from casemart.plans.dimensions import dim_resolution as build_dim_resolution
@@ -28,6 +29,7 @@ from casemart.plans.fact_store import FactStore
 from casemart.plans.history import offense_resolution_history as build_history
 from casemart.plans.history import resolution_cohorts as build_cohorts
 from casemart.plans.history import resolution_transitions as build_transitions
+from casemart.plans.late_reports import completed_monthly_counts as complete_counts
 from casemart.plans.latest import dedup_tiebreak_counts as build_tiebreaks
 from casemart.plans.latest import latest_offenses as build_latest
 from casemart.plans.near_repeats import near_repeats as build_near_repeats
@@ -542,6 +544,17 @@ def near_repeat_burglaries(spark, folder):
     return build_near_repeats(_stored_latest(spark, folder, _rules(spark, folder)))
 
 
+def frequent_code_sets(spark, folder):
+    """Sets of three or more offense codes that keep occurring together in one case."""
+    return find_code_sets(_latest(spark, folder))
+
+
+def completed_monthly_counts(spark, folder):
+    """Offenses reported so far per month and broad group, and how many to expect in the end."""
+    rules = _rules(spark, folder)
+    return complete_counts(_staged(spark, folder), _latest(spark, folder), rules)
+
+
 def weekly_change_points(spark, folder):
     """When a district's weekly offenses of a broad group moved to a lasting new level."""
     rules = _rules(spark, folder)

@@ -70,6 +70,7 @@ CASES = {
     "co_occurring_categories": (jobs.co_occurring_categories, sql.CO_OCCURRING_CATEGORIES),
     "weekly_spike_scores": (jobs.weekly_spike_scores, sql.WEEKLY_SPIKE_SCORES),
     "resolution_cohorts": (jobs.resolution_cohorts, sql.RESOLUTION_COHORTS),
+    "completed_monthly_counts": (jobs.completed_monthly_counts, sql.COMPLETED_MONTHLY_COUNTS),
     "offense_change_feed": (jobs.offense_change_feed, sql.OFFENSE_CHANGE_FEED),
 }
 

@@ -90,7 +90,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the sentences and lines that an earlier one has."""
+    """All documents without the lines and long passages that an earlier one has."""
     return remove_repeated_text(_table(spark, folder, "documents"))
 
 

@@ -252,6 +252,37 @@ def test_short_lines_go_with_their_passage(spark):
     assert got[1].split() == "Another day began with quite different things.".split()
 
 
+@pytest.mark.parametrize("size", [5, 8])
+def test_quoted_passages_go_from_within_lines(spark, size):
+    own = random.Random(size)
+    # Made-up passages, quoted whole or in part at any place in other made-up lines.
+    word = lambda: "".join(own.choice("abcdeé") for _ in range(4))
+    stock = [[word() for _ in range(14)] for _ in range(8)]
+    texts = {}
+    for doc in range(120):
+        parts = [[word() for _ in range(own.randrange(6))] + own.choice(stock)[own.randrange(6) :] for _ in range(own.randrange(4))]
+        texts[doc] = "".join(w + own.choice("     \n") for part in parts for w in part)
+    firsts = {}
+    for doc, text in texts.items():
+        found = WORD.findall(text)
+        for k in range(len(found) - size + 1):
+            firsts.setdefault(tuple(found[k : k + size]), doc)
+    expected = {}
+    for doc, text in texts.items():
+        found = WORD.findall(text)
+        gone = {k + i for k in range(len(found) - size + 1) if firsts[tuple(found[k : k + size])] < doc for i in range(size)}
+        expected[doc] = [w for k, w in enumerate(found) if k not in gone]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    rows = remove_repeated_text(docs, 1000, passage_words=size).collect()
+    assert {r["doc_id"]: r["text"].split() for r in rows} == expected
+    assert sum(len(r["removed"]) for r in rows) > 100
+    for row in rows:
+        left, at = "", 0
+        for place in row["removed"]:
+            left, at = left + texts[row["doc_id"]][at : place["start"]], place["end"]
+        assert left + texts[row["doc_id"]][at:] == row["text"]
+
+
 def test_word_scores(docs):
     import math
     from collections import Counter

@@ -41,6 +41,18 @@ def test_columns_bind_by_header_name(spark):
     assert [tuple(r) for r in read_csv_typed(spark, path, schema).collect()] == [(1, "x")]
 
 
+def test_written_files_are_bounded_and_keep_their_order(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.range(2500).select(F.col("id").alias("row_id")).coalesce(1)
+    path = f"{run_folder(spark, 'test-csv-files')}/out"
+    write_csv(df, path, rows_per_file=2)
+    text = spark.read.option("header", "true").csv(path).groupBy(F.input_file_name()).count()
+    assert text.agg(F.max("count"), F.count("*")).first() == (2, 1250)
+    back = read_csv_typed(spark, path, df.schema, in_file_order=True)
+    assert [r["row_id"] for r in back.collect()] == list(range(2500))
+
+
 def test_published_csv_headers_map_to_feed_columns(spark, tmp_path):
     from casemart.sources.feed import read_feed_csv
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.text import parse_local_timestamp
@@ -34,20 +34,31 @@ def newest_lines(lines: DataFrame) -> DataFrame:
     return top_one_per_key(lines.select(*FEED_COLUMNS), ["row_id"], [parse_local_timestamp("data_loaded_at").desc_nulls_last()])
 
 
+def _content() -> Column:
+    """A digest of a whole line. Hashes skip NULLs, so it also tells which columns are NULL."""
+    return F.xxhash64(*FEED_COLUMNS, *[F.col(c).isNull() for c in FEED_COLUMNS]).alias("content")
+
+
 def land_changes(landing: KeyedTable, delivery: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
-    """Add the delivered lines that change the landing; returns these and the lines they replace.
+    """Add the delivered lines that change the landing; returns these, and ids and offenses of the lines they replace.
 
     A delivered line takes the place of a landed one with the same ``row_id``
     unless that was loaded later. Unchanged lines are left out.
     """
     arrived = newest_lines(delivery)
-    held = with_keys(landing.read(before=version), arrived, ["row_id"])
-    old = held.select(F.col("row_id").alias("_id"), F.struct(*FEED_COLUMNS).alias("_old"))
+    held = landing.find(arrived, ["row_id"], version, ["row_id", *OFFENSE_KEY, "data_loaded_at", _content()])
+    held = _stored(landing, held, "held")  # found by going through the whole landing, and used twice
+    old = held.select(F.col("row_id").alias("_id"), F.struct("data_loaded_at", "content").alias("_old"))
     loaded = parse_local_timestamp("data_loaded_at"), parse_local_timestamp("_old.data_loaded_at")
-    changes = ~F.struct(*FEED_COLUMNS).eqNullSafe(F.col("_old")) & ~F.coalesce(loaded[0] < loaded[1], F.lit(False))
+    changes = (_content() != F.col("_old.content")) & ~F.coalesce(loaded[0] < loaded[1], F.lit(False))
     joined = arrived.join(old, arrived["row_id"] == old["_id"], "left").where(F.col("_id").isNull() | changes)
     won = landing.change(joined.select(*FEED_COLUMNS), version)
-    return won, with_keys(landing.read(before=version), won, ["row_id"])
+    return won, with_keys(held, won, ["row_id"])
+
+
+def _stored(table: KeyedTable, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once beside ``table``. Spark then knows its size, and need not shuffle what a few rows are looked up in."""
+    return table.spark.read.parquet(write_table(df, f"{table.root}/work/{new_snapshot_id()}/{name}"))
 
 
 def _wordings(latest: DataFrame, sign: int = 1) -> DataFrame:
@@ -77,10 +88,14 @@ class FactStore:
         latest = self.latest.replace(latest_offenses(stage_incidents(feed, self.rules, loaded_at)))
         wordings = self.wordings.replace(_wordings(latest))
         resolutions = self.resolutions.replace(dim_resolution(latest))
-        self.landing.replace(newest_lines(feed))
+        several = F.min("data_loaded_at") != F.max("data_loaded_at")
+        repeated = feed.groupBy("row_id").agg(F.count(F.lit(1)).alias("lines"), several.alias("several")).where("lines > 1")
+        repeated = _stored(self.landing, repeated.select("row_id", "several"), "repeated")
+        # Most lines come once, and need no ranking.
+        again = newest_lines(with_keys(feed, repeated, ["row_id"]))
+        self.landing.replace(without_keys(feed.select(*FEED_COLUMNS), repeated, ["row_id"]).unionByName(again))
         # The first fact ranks all versions of a line, later ones only the newest. The first delivery sets that right.
-        stamps = feed.groupBy("row_id").agg((F.min("data_loaded_at") != F.max("data_loaded_at")).alias("several"))
-        self.reloaded.replace(with_keys(feed, stamps.where("several"), ["row_id"]).select(*OFFENSE_KEY).distinct())
+        self.reloaded.replace(with_keys(feed, repeated.where("several"), ["row_id"]).select(*OFFENSE_KEY).distinct())
         fact = fact_offenses(latest, wordings.withColumn("offense_id", offense_key()), resolutions)
         self.fact.replace(fact.withColumn("_left", F.lit(False)))
 
@@ -97,19 +112,19 @@ class FactStore:
         touched = won.select(*keys).union(replaced.select(*keys))
         if version == 1:
             touched = touched.union(self.reloaded.read())
-        touched = self._stored(touched.distinct(), "touched")
+        touched = _stored(self.fact, touched.distinct(), "touched")
 
-        history = with_keys(self.landing.read(before=version + 1), touched, keys)
+        history = self.landing.find(touched, keys, version + 1)
         fresh = latest_offenses(stage_incidents(history, self.rules, at))
         before = self.latest.read(before=version)
         fresh = self.latest.change(fresh, version, deleted=touched)
-        gone = without_keys(touched, fresh, keys)
+        gone = _stored(self.fact, without_keys(touched, fresh, keys), "gone")
 
         old = self.wordings.read(before=version)
         moved = old.unionByName(_wordings(fresh)).unionByName(_wordings(with_keys(before, touched, keys), -1))
         wordings = self.wordings.replace(moved.groupBy(*WORDING).agg(F.sum("offenses").alias("offenses")).where("offenses > 0"), version)
         fan_out = _fan_out(wordings, 1).unionByName(_fan_out(old, -1)).groupBy("incident_code").agg(F.sum("wordings").alias("more"))
-        codes = fan_out.where("more != 0 AND incident_code IS NOT NULL")
+        codes = _stored(self.fact, fan_out.where("more != 0 AND incident_code IS NOT NULL"), "codes")
         widened = without_keys(with_keys(before, codes, ["incident_code"]), touched, keys)
 
         resolutions = self.resolutions.read(before=version)
@@ -133,6 +148,3 @@ class FactStore:
         """Write new bases where many deliveries have piled up."""
         for table in (self.landing, self.latest, self.fact):
             table.fold()
-
-    def _stored(self, df: DataFrame, name: str) -> DataFrame:
-        return self.spark.read.parquet(write_table(df, f"{self.root}/work/{new_snapshot_id()}/{name}"))

@@ -13,13 +13,13 @@ version that is written again replaces the first attempt.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemart.operators.merge import without_keys
+from casemart.operators.merge import with_keys, without_keys
 from casemart.sources.store import PUBLICATIONS, publish, write_table
 
 _WIDTH = 12
@@ -66,15 +66,27 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a version."""
+        return self._read(before, lambda rows: rows)
+
+    def find(self, found: DataFrame, on: Sequence[str], before: int | None = None, columns: Sequence[str | Column] = ("*",)) -> DataFrame:
+        """``columns`` of the rows whose ``on`` columns occur in ``found``.
+
+        Rows are picked from the base before changes are laid over it, and
+        ``columns``, which must include the keys, are taken before that. So the
+        whole table is compared only once, and no wider than needed.
+        """
+        return self._read(before, lambda rows: with_keys(rows.select(*columns), found, on))
+
+    def _read(self, before: int | None, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
         base, changes = self._versions(before)
         if base is None:
             raise ValueError(f"{self.root} has no version{'' if before is None else f' before {before}'}")
         whole = self.spark.read.parquet(base[1])
         if not changes:
-            return whole
+            return pick(whole)
         newest = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         changed = self.spark.read.parquet(*changes.values()).withColumn("_place", F.rank().over(newest)).where(F.col("_place") == 1)
-        return without_keys(whole, changed, self.keys).unionByName(changed.where(~F.col("_deleted")).select(*whole.columns))
+        return without_keys(pick(whole), changed, self.keys).unionByName(pick(changed.where(~F.col("_deleted")).select(*whole.columns)))
 
     def _add(self, df: DataFrame, version: int, kind: str) -> DataFrame:
         name = f"{version:0{_WIDTH}d}-{uuid.uuid4().hex[:8]}"

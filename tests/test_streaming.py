@@ -154,3 +154,33 @@ def test_refresh_stream_forgets_a_key_that_a_correction_removes(spark, rules):
     streamed = _rows(FactStore(spark, f"{run}/stream", rules).current())
     assert streamed == _rows(snap.read(spark, "fact"))
     assert "99000002" in str(streamed) and "99000001" not in str(streamed)
+
+
+def test_find_in_a_keyed_table_sees_only_current_rows(spark):
+    from casemart.sources.keyed import KeyedTable
+    from casemart.sources.store import run_folder
+
+    table = KeyedTable(spark, run_folder(spark, "test-keyed"), ["id"])
+    schema = "id long, place string, n int"
+    table.replace(spark.createDataFrame([(1, "a", 1), (2, "a", 2), (3, "b", 3), (4, None, 4)], schema))
+    table.change(spark.createDataFrame([(1, "b", 5), (5, "a", 6)], schema), 1, deleted=spark.createDataFrame([(3,)], "id long"))
+    asked = spark.createDataFrame([("a",), (None,)], "place string")
+    found = lambda **more: sorted(tuple(r) for r in table.find(asked, ["place"], columns=["id", "place"], **more).collect())
+    assert found() == [(2, "a"), (4, None), (5, "a")]
+    assert found(before=1) == [(1, "a"), (2, "a"), (4, None)]
+
+
+def test_delivery_moves_a_value_between_columns(spark):
+    from casemart.plans.fact_store import land_changes
+    from casemart.schemas import FEED_COLUMNS, FEED_SCHEMA
+    from casemart.sources.keyed import KeyedTable
+    from casemart.sources.store import run_folder
+
+    # Made-up lines: the second delivery has the same values, one of them in another column.
+    line = dict.fromkeys(FEED_COLUMNS) | {"row_id": 1, "incident_number": "1", "data_loaded_at": "2024/01/01 09:00:00 AM"}
+    frame = lambda **values: spark.createDataFrame([tuple((line | values)[c] for c in FEED_COLUMNS)], FEED_SCHEMA)
+    landing = KeyedTable(spark, run_folder(spark, "test-landing"), ["row_id"])
+    landing.replace(frame(incident_category="x"))
+    assert land_changes(landing, frame(incident_category="x"), 1)[0].count() == 0
+    won, replaced = land_changes(landing, frame(incident_subcategory="x"), 2)
+    assert won.count() == 1 and [r["incident_number"] for r in replaced.collect()] == ["1"]

@@ -10,6 +10,9 @@ from casemart.functions.text import parse_local_timestamp, strip_blanks
 from casemart.operators.lookup import CategoryRules, canonicalize_category, classify_category
 from casemart.schemas import FACT_KEY_COLUMNS, FEED_COLUMNS, STAGING_COLUMNS
 
+#: Rows that a task of the feed's profile holds. Its memory must not grow with the feed.
+ROWS_PER_PART = 200_000
+
 
 def dedup_impact(staged: DataFrame) -> DataFrame:
     """Rows in, offenses out, rows collapsed, rows per case and per offense (one row).
@@ -199,10 +202,14 @@ def feed_profile(feed: DataFrame) -> DataFrame:
     being a value too; likewise for reports and codes. A column that never
     varies within a case belongs to the case. Values are counted over rows of
     (column, value), and disagreement shows in a key's least and greatest
-    value, so no key's rows are gathered.
+    value. Both need memory for the rows of a task, so the feed is first dealt
+    out into parts of ``ROWS_PER_PART`` rows or so. Dealt by case and by report,
+    the rows themselves cross the network, not two values for each column.
     """
+    parts = max(feed.sparkSession.sparkContext.defaultParallelism, feed.count() // ROWS_PER_PART + 1)
+    by_case, by_report = (feed.select(*FEED_COLUMNS).repartition(parts, key) for key in ("incident_number", "incident_id"))
     texts = {f.name for f in feed.schema.fields if f.dataType.typeName() == "string"}
-    cells = feed.select(F.explode(F.array(*[
+    cells = by_case.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.lit(c in texts).alias("is_text"))
         for c in FEED_COLUMNS])).alias("cell")).select("cell.*")
     values = cells.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
@@ -212,10 +219,11 @@ def feed_profile(feed: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("is_text") & (strip_blanks("value") == ""), F.col("n")).otherwise(0)).alias("blanks"),
         F.count("value").alias("distinct_values"),
         F.coalesce(F.max(F.when(known, F.col("n"))), F.lit(0)).alias("most_common_rows"))
-    for key, name in (("incident_number", "varying_cases"), ("incident_id", "varying_reports"), ("incident_code", "varying_codes")):
+    for key, name, rows in (("incident_number", "varying_cases", by_case), ("incident_id", "varying_reports", by_report), ("incident_code", "varying_codes", by_case)):
         varies = lambda c: (F.min(c) < F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))
         others = [c for c in FEED_COLUMNS if c != key]
-        flags = feed.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.coalesce(varies(c), F.lit(False)).alias(f"_{c}") for c in others])
-        counts = flags.agg(*[F.count_if(f"_{c}").alias(c) for c in others]).withColumn(key, F.lit(0).cast("long"))
+        flags = rows.groupBy(key).agg(*[F.coalesce(varies(c), F.lit(False)).alias(f"_{c}") for c in others])
+        # NULL keys are left out here, not before: so the feed is dealt out once for all that read it alike.
+        counts = flags.agg(*[F.count_if(F.col(f"_{c}") & F.col(key).isNotNull()).alias(c) for c in others]).withColumn(key, F.lit(0).cast("long"))
         profile = profile.join(counts.unpivot([], list(FEED_COLUMNS), "column_name", name), "column_name")
     return profile

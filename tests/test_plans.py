@@ -3,10 +3,14 @@ a group limit around the dedup shuffle, broadcast rule lookups, pushed filters."
 
 from __future__ import annotations
 
+from golden import DEFAULTS
+
 from casemart import jobs
+from casemart.plans import profiling
 from casemart.plans.history import resolution_transitions
 from casemart.plans.latest import latest_offenses
 from casemart.plans.near_repeats import near_repeats
+from casemart.schemas import FEED_SCHEMA
 
 
 def _plan(df) -> str:
@@ -43,3 +47,16 @@ def test_mart_broadcasts_its_dimensions(spark, data_root):
     plan = _plan(reporting_mart(fact, offenses, places, resolutions))
     assert plan.count("BroadcastHashJoin") >= 6
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_profile_deals_out_a_feed_by_its_rows(spark, monkeypatch):
+    # Made-up lines in one partition: case C0 has two reports, each other case has one.
+    monkeypatch.setattr(profiling, "ROWS_PER_PART", 20)
+    rows = [DEFAULTS | {"row_id": i, "incident_id": i, "incident_number": f"C{i % 999}"} for i in range(1000)]
+    feed = spark.createDataFrame([tuple(r.get(c) for c in FEED_SCHEMA.names) for r in rows], FEED_SCHEMA).coalesce(1)
+    profile = profiling.feed_profile(feed)
+    for column in ("incident_number", "incident_id"):
+        assert any(f"hashpartitioning({column}#" in x and ", 51), REPARTITION_BY_NUM" in x for x in _plan(profile).splitlines())
+    found = {r["column_name"]: r for r in profile.collect()}
+    assert (found["incident_id"]["distinct_values"], found["incident_id"]["varying_cases"]) == (1000, 1)
+    assert (found["row_id"]["varying_codes"], found["row_id"]["varying_reports"]) == (1, 0)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.text import parse_local_timestamp
@@ -47,6 +47,7 @@ def land_changes(landing: KeyedTable, delivery: DataFrame, version: int) -> tupl
     """
     arrived = newest_lines(delivery)
     held = landing.find(arrived, ["row_id"], version, ["row_id", *OFFENSE_KEY, "data_loaded_at", _content()])
+    held = top_one_per_key(held, ["row_id"], [parse_local_timestamp("data_loaded_at").desc_nulls_last()])
     held = _stored(landing, held, "held")  # found by going through the whole landing, and used twice
     old = held.select(F.col("row_id").alias("_id"), F.struct("data_loaded_at", "content").alias("_old"))
     loaded = parse_local_timestamp("data_loaded_at"), parse_local_timestamp("_old.data_loaded_at")
@@ -61,6 +62,14 @@ def _stored(table: KeyedTable, df: DataFrame, name: str) -> DataFrame:
     return table.spark.read.parquet(write_table(df, f"{table.root}/work/{new_snapshot_id()}/{name}"))
 
 
+def _reloaded(feed: DataFrame) -> DataFrame:
+    """Ids, offenses and load times of lines that were loaded more than once, and whether each is the newest version."""
+    versions, loaded = Window.partitionBy("row_id"), F.coalesce("data_loaded_at", F.lit(""))
+    lines = feed.select("row_id", *OFFENSE_KEY, "data_loaded_at", (F.min(loaded).over(versions) != F.max(loaded).over(versions)).alias("several"))
+    place = F.rank().over(versions.orderBy(parse_local_timestamp("data_loaded_at").desc_nulls_last()))
+    return lines.where("several").withColumn("newest", place == 1).drop("several")
+
+
 def _wordings(latest: DataFrame, sign: int = 1) -> DataFrame:
     return latest.groupBy(*WORDING).agg((F.count(F.lit(1)) * sign).alias("offenses"))
 
@@ -88,14 +97,10 @@ class FactStore:
         latest = self.latest.replace(latest_offenses(stage_incidents(feed, self.rules, loaded_at)))
         wordings = self.wordings.replace(_wordings(latest))
         resolutions = self.resolutions.replace(dim_resolution(latest))
-        several = F.min("data_loaded_at") != F.max("data_loaded_at")
-        repeated = feed.groupBy("row_id").agg(F.count(F.lit(1)).alias("lines"), several.alias("several")).where("lines > 1")
-        repeated = _stored(self.landing, repeated.select("row_id", "several"), "repeated")
-        # Most lines come once, and need no ranking.
-        again = newest_lines(with_keys(feed, repeated, ["row_id"]))
-        self.landing.replace(without_keys(feed.select(*FEED_COLUMNS), repeated, ["row_id"]).unionByName(again))
-        # The first fact ranks all versions of a line, later ones only the newest. The first delivery sets that right.
-        self.reloaded.replace(with_keys(feed, repeated.where("several"), ["row_id"]).select(*OFFENSE_KEY).distinct())
+        # The landing keeps every version of a line, so that it need not be shuffled. What later versions replace is noted beside it.
+        # The first fact ranks all versions, later ones only the newest. The first delivery sets that right.
+        self.landing.replace(feed.select(*FEED_COLUMNS))
+        self.reloaded.replace(_reloaded(feed))
         fact = fact_offenses(latest, wordings.withColumn("offense_id", offense_key()), resolutions)
         self.fact.replace(fact.withColumn("_left", F.lit(False)))
 
@@ -111,10 +116,11 @@ class FactStore:
         won, replaced = land_changes(self.landing, delivery, version)
         touched = won.select(*keys).union(replaced.select(*keys))
         if version == 1:
-            touched = touched.union(self.reloaded.read())
+            touched = touched.union(self.reloaded.read().select(*keys))
         touched = _stored(self.fact, touched.distinct(), "touched")
 
         history = self.landing.find(touched, keys, version + 1)
+        history = without_keys(history, self.reloaded.read().where("NOT newest"), ["row_id", "data_loaded_at"])
         fresh = latest_offenses(stage_incidents(history, self.rules, at))
         before = self.latest.read(before=version)
         fresh = self.latest.change(fresh, version, deleted=touched)

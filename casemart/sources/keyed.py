@@ -84,8 +84,10 @@ class KeyedTable:
         whole = self.spark.read.parquet(base[1])
         if not changes:
             return pick(whole)
-        newest = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        changed = self.spark.read.parquet(*changes.values()).withColumn("_place", F.rank().over(newest)).where(F.col("_place") == 1)
+        changed = self.spark.read.parquet(*changes.values())
+        if len(changes) > 1:  # else all rows are of the newest version, and need no ranking
+            newest = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+            changed = changed.withColumn("_place", F.rank().over(newest)).where(F.col("_place") == 1)
         return without_keys(pick(whole), changed, self.keys).unionByName(pick(changed.where(~F.col("_deleted")).select(*whole.columns)))
 
     def _add(self, df: DataFrame, version: int, kind: str) -> DataFrame:

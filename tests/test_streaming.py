@@ -156,6 +156,23 @@ def test_refresh_stream_forgets_a_key_that_a_correction_removes(spark, rules):
     assert "99000002" in str(streamed) and "99000001" not in str(streamed)
 
 
+def test_older_version_of_a_line_stays_out_of_later_refreshes(spark, rules):
+    """Made-up lines: one is loaded again under another case; a later delivery brings a new line for the first case."""
+    old = dict(golden_rows()[0], row_id=901, incident_id=901, incident_number="99000001", resolution="Cite or Arrest Adult")
+    moved = dict(old, incident_number="99000002", data_loaded_at="2027/01/02 09:00:00 AM")
+    other, late = (dict(old, row_id=i, incident_id=i, incident_number=n, resolution="Open or Active") for i, n in ((902, "99000003"), (903, "99000001")))
+    golden = golden_feed(spark)
+    frame = lambda *rows: spark.createDataFrame([tuple(r[c] for c in golden.columns) for r in rows], golden.schema)
+    feed = golden.unionByName(frame(old, moved))
+    store = FactStore(spark, run_folder(spark, "test-store"), rules)
+    store.start(feed)
+    assert store.landing.read().count() == feed.count()  # kept as it came, which needs no shuffle
+    store.take_in(frame(other), 1)
+    store.take_in(frame(late), 2)
+    found = {r["incident_number"]: r["resolution"] for r in store.latest.read().where("incident_number LIKE '990000%'").collect()}
+    assert found == {"99000001": "Open or Active", "99000002": "Cite or Arrest Adult", "99000003": "Open or Active"}
+
+
 def test_find_in_a_keyed_table_sees_only_current_rows(spark):
     from casemart.sources.keyed import KeyedTable
     from casemart.sources.store import run_folder

@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casemart.sources.store import read_table, write_table
 
 
 def with_keys(df: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,6 +27,18 @@ def _match(df: DataFrame, found: DataFrame, keys: Sequence[str], how: str) -> Da
     return df.join(found, reduce(lambda a, b: a & b, [df[k].eqNullSafe(found[f"_found_{k}"]) for k in keys]), how)
 
 
+def replace_keys(target: DataFrame, source: DataFrame, keys: Sequence[str], source_keys: DataFrame, path: str) -> DataFrame:
+    """``merge_upsert`` for a stored ``target`` of which ``source`` replaces nearly all.
+
+    The few keys that ``source`` lacks are written to the new folder ``path``
+    first. Spark then knows their size, and need not shuffle whole rows of
+    ``target`` to find those that stay.
+    """
+    both = target.select(*keys, F.lit(True).alias("_old")).union(source_keys.select(*keys, F.lit(False)))
+    stay = both.groupBy(*keys).agg(F.bool_and("_old").alias("_old")).where("_old").select(*keys)
+    return with_keys(target, read_table(target.sparkSession, write_table(stay, path)), keys).unionByName(source)
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], source_keys: DataFrame | None = None) -> DataFrame:
     """Rows of ``source``, plus the rows of ``target`` whose key ``source`` lacks.
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from casemart.functions.text import parse_local_timestamp
 from casemart.operators.dedup import top_one_per_key
 from casemart.operators.lookup import CategoryRules, prepare_rules
-from casemart.operators.merge import merge_upsert
+from casemart.operators.merge import replace_keys
 from casemart.plans.dimensions import dim_date, dim_geo, dim_offense, dim_resolution, dim_time, extend_resolutions
-from casemart.plans.fact import fact_offenses, mart_order, reporting_mart
+from casemart.plans.fact import fact_offenses, reporting_mart
 from casemart.plans.latest import latest_offenses
 from casemart.plans.quality import warehouse_checks
 from casemart.plans.staging import stage_incidents
@@ -138,7 +138,8 @@ def build_warehouse(
 
 def _write_mart(snap: Snapshot, layers: dict[str, DataFrame], fact: DataFrame) -> None:
     joined = ("dim_offense", "dim_geo", "dim_resolution", "dim_date", "dim_time")
-    snap.write(mart_order(reporting_mart(fact, *(layers[name] for name in joined))), "mart")
+    # Not sorted here: scans don't keep an order, so whoever delivers the mart sorts it.
+    snap.write(reporting_mart(fact, *(layers[name] for name in joined)), "mart")
 
 
 def _all_checks(layers: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
@@ -193,7 +194,7 @@ def refresh_warehouse(
     )
     rebuilt = fact_offenses(layers["latest"], layers["dim_offense"], layers["dim_resolution"])
     target = previous.read(spark, "fact") if merge_into is None else merge_into
-    fact = snap.write(merge_upsert(target, rebuilt, list(OFFENSE_KEY), source_keys=layers["latest"]), "fact")
+    fact = snap.write(replace_keys(target, rebuilt, OFFENSE_KEY, layers["latest"], f"{root}/work/{snap.snapshot_id}/stay"), "fact")
     if mart:
         _write_mart(snap, layers, fact)
     checks = snap.write(_all_checks(layers, fact), "checks")

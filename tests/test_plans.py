@@ -3,14 +3,19 @@ a group limit around the dedup shuffle, broadcast rule lookups, pushed filters."
 
 from __future__ import annotations
 
+import re
+
 from golden import DEFAULTS
+from pyspark.sql import functions as F
 
 from casemart import jobs
+from casemart.operators.merge import merge_upsert, replace_keys
 from casemart.plans import profiling
 from casemart.plans.history import resolution_transitions
 from casemart.plans.latest import latest_offenses
 from casemart.plans.near_repeats import near_repeats
 from casemart.schemas import FEED_SCHEMA
+from casemart.sources.store import read_table, run_folder, write_table
 
 
 def _plan(df) -> str:
@@ -24,6 +29,29 @@ def test_dedup_plans_a_group_limit_and_one_shuffle(spark, data_root):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_dedup_sorts_numbers_before_texts(spark, data_root):
+    plan = _plan(jobs.latest_offenses(spark, f"{data_root}/sf0.01"))
+    assert re.search(r"xxhash64\(incident_number#\d+, incident_code#\d+, 42\) AS (_w\d+)#", plan)
+    assert re.search(r"Sort \[_w\d+#\d+L ASC", plan)
+
+
+def test_replaced_table_is_not_shuffled_for_the_few_rows_that_stay(spark):
+    root = run_folder(spark, "test-replace-keys")
+    rows = spark.range(50_000).select(F.col("id").cast("string").alias("a"), F.when(F.col("id") != 7, "x").alias("b"), F.md5(F.col("id").cast("string")).alias("text"))
+    target = read_table(spark, write_table(rows, f"{root}/target"))
+    source = read_table(spark, write_table(rows.where("a NOT IN ('7', '8')").withColumn("text", F.lit("new")), f"{root}/source"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        merged = replace_keys(target, source, ["a", "b"], source, f"{root}/stay")
+        assert "BroadcastHashJoin" in _plan(merged) and "hashpartitioning" not in _plan(merged)
+        assert "hashpartitioning" in _plan(merge_upsert(target, source, ["a", "b"]))
+        assert merged.count() == 50_000
+        assert {(r["a"], r["b"]) for r in merged.where("text != 'new'").collect()} == {("7", None), ("8", "x")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_staging_pushes_filters_to_the_scan(spark, data_root):
     plan = _plan(jobs.stage_incidents(spark, f"{data_root}/sf0.01"))
     assert "PushedFilters: [IsNotNull(incident_category)" in plan
